@@ -1,0 +1,20 @@
+"""Size guards for broadcast joins.
+
+A side is broadcast only after a bounded check proves it small: counting at
+most ``limit + 1`` rows costs one short job and never scans an unbounded side
+to the end.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+
+def has_at_most(df: DataFrame, limit: int) -> bool:
+    return df.limit(limit + 1).count() <= limit
+
+
+def broadcast_if_small(df: DataFrame, limit_rows: int) -> DataFrame:
+    """Mark ``df`` for broadcast when it has at most ``limit_rows`` rows."""
+    return F.broadcast(df) if has_at_most(df, limit_rows) else df
