@@ -63,7 +63,7 @@ def conform_schema(df: DataFrame, schema: T.StructType = REFINED_SCHEMA) -> Data
 
 def violates_not_null(column: str) -> Column:
     """True when a key column is null, empty or only white space."""
-    return F.col(column).isNull() | (F.trim(F.col(column)) == "")
+    return F.col(column).isNull() | F.col(column).rlike(r"^\s*$")
 
 
 def not_null_violations(df: DataFrame, column: str = "clientId") -> DataFrame:
