@@ -89,3 +89,112 @@ def mart_join(changes: DataFrame, dimension: DataFrame, on: list[tuple[str, str]
         from tidelake.operators.sizing import broadcast_if_small
         dimension = broadcast_if_small(dimension, broadcast_limit_rows)
     return changes.join(dimension, condition, how)
+
+
+# Order of change types inside one raw commit: a postimage follows its preimage;
+# a delete in the same commit as an insert wins.
+_CHANGE_RANK = {PREIMAGE: 0, INSERT: 1, POSTIMAGE: 2, DELETE: 3}
+
+
+def current_by_position(refined: DataFrame, values: list[str],
+                        position: list[str] | None = None) -> DataFrame:
+    """The current state of each log position from its refined changes.
+
+    Changes apply in raw commit order: insert or postimage sets the row, delete
+    removes it, preimage changes nothing. One ``max_by`` per position picks the
+    last setting or removing change (partial aggregation, so a position's
+    repeated changes meet once per input partition). Positions ending removed
+    are dropped. Adds ``last_raw_commit_version``.
+    """
+    from tidelake.schemas import REFINED_POSITION
+    position = position or REFINED_POSITION
+    rank = F.lit(None).cast("int")
+    for kind, value in _CHANGE_RANK.items():
+        rank = F.when(F.col("_raw_change_type") == kind, F.lit(value)).otherwise(rank)
+    effective = refined.where(F.col("_raw_change_type").isin(INSERT, POSTIMAGE, DELETE))
+    last = effective.groupBy(*position).agg(F.max_by(
+        F.struct(F.col("_raw_change_type").alias("_kind"),
+                 F.col("_raw_commit_version").alias("last_raw_commit_version"),
+                 *[F.col(f"`{c}`") for c in values]),
+        F.struct(F.col("_raw_commit_version"), rank)).alias("_last"))
+    return (last.where(F.col("_last._kind") != DELETE)
+                .select(*position, *[F.col(f"_last.`{c}`").alias(c) for c in values],
+                        "_last.last_raw_commit_version"))
+
+
+def clean_state(column: Column | str) -> Column:
+    """Payment state trimmed of white space and upper-cased; null stays null."""
+    column = F.col(column) if isinstance(column, str) else column
+    return F.upper(F.regexp_replace(column, r"^\s+|\s+$", ""))
+
+
+def state_counts(current: DataFrame) -> DataFrame:
+    """Current payments and amount per client, day and cleaned state."""
+    return current.groupBy("clientId", "transaction_date",
+                           clean_state("transaction_state").alias("state")).agg(
+        F.count(F.lit(1)).alias("payments"),
+        F.coalesce(F.sum(money("transaction_homeAmount")), F.lit(0)).cast(MONEY_SUM).cast("double").alias("amount"))
+
+
+def inserted_changes(refined: DataFrame) -> DataFrame:
+    """Distinct refined changes that are raw inserts (one per paid transaction)."""
+    return distinct_changes(refined.where(F.col("_raw_change_type") == INSERT))
+
+
+def daily_customers(refined: DataFrame, approximate: bool = False, lg_config_k: int = 12) -> DataFrame:
+    """Distinct paying customers per client and day.
+
+    Exact: a two-phase distinct count. Approximate: a mergeable HLL sketch per
+    group (relative standard error about 1.6% with ``lg_config_k`` 12); small
+    groups stay exact because the sketch keeps every hash until it fills.
+    """
+    inserts = inserted_changes(refined).where(F.col("clientCustomerId").isNotNull())
+    grouped = inserts.groupBy("clientId", "transaction_date")
+    if not approximate:
+        return grouped.agg(F.countDistinct("clientCustomerId").alias("customers"))
+    estimate = F.hll_sketch_estimate(F.hll_sketch_agg("clientCustomerId", lg_config_k))
+    return grouped.agg(estimate.cast("bigint").alias("customers"))
+
+
+def amount_percentiles(refined: DataFrame, keys: list[str], amount_col: str = "transaction_homeAmount",
+                       accuracy: int = 10_000) -> DataFrame:
+    """Exact count and approximate median and 95th percentile of the amount per group.
+
+    ``percentile_approx`` returns values of the group whose rank is within
+    1/``accuracy`` of the exact rank, from mergeable per-partition summaries.
+    """
+    inserts = inserted_changes(refined).where(F.col(amount_col).isNotNull())
+    quantiles = F.percentile_approx(amount_col, [0.5, 0.95], accuracy)
+    summary = inserts.groupBy(*keys).agg(F.count(F.lit(1)).alias("payments"), quantiles.alias("_q"))
+    return summary.select(*keys, "payments", F.col("_q")[0].alias("p50"), F.col("_q")[1].alias("p95"))
+
+
+def late_arrivals(refined: DataFrame) -> DataFrame:
+    """Inserted payments that reached the log on a later UTC day than their payment day."""
+    from tidelake.operators.refine import utc_date
+    inserts = inserted_changes(refined).where(F.col("transaction_time").isNotNull())
+    arrivals = inserts.select("transaction_date", utc_date("_kafka_timestamp").alias("arrival_date"),
+                              ((F.unix_micros("_kafka_timestamp") - F.unix_micros("transaction_time"))
+                               / F.lit(1_000_000)).alias("_lateness"))
+    late = arrivals.where(F.col("arrival_date") > F.col("transaction_date"))
+    return late.groupBy("transaction_date", "arrival_date").agg(
+        F.count(F.lit(1)).alias("rows"),
+        F.floor(F.max("_lateness")).cast("bigint").alias("max_lateness_seconds"))
+
+
+def commit_freshness(refined: DataFrame) -> DataFrame:
+    """Per refined commit: rows, commit time, largest and mean delay from log time.
+
+    Exact copies count once. Rows are compared through a SHA-256 digest of the
+    whole row, so the de-duplicating shuffle carries a digest and two
+    timestamps instead of the full 95-column row.
+    """
+    digest = F.sha2(F.to_json(F.struct(*[F.col(f"`{c}`") for c in refined.columns])), 256)
+    rows = refined.select("_commit_version", "_commit_timestamp", "_kafka_timestamp",
+                          digest.alias("_row")).dropDuplicates(["_commit_version", "_row"])
+    delay = (F.unix_micros("_commit_timestamp") - F.unix_micros("_kafka_timestamp")) / F.lit(1_000_000)
+    return rows.groupBy("_commit_version").agg(
+        F.max("_commit_timestamp").alias("commit_timestamp"),
+        F.count(F.lit(1)).alias("rows"),
+        F.max(delay).alias("max_delay_seconds"),
+        F.avg(delay).alias("mean_delay_seconds"))

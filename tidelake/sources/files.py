@@ -12,3 +12,16 @@ def table_path(tables_dir: str, name: str) -> str:
 def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     """Read table ``name`` from ``tables_dir``; the schema is the file's own."""
     return spark.read.parquet(table_path(tables_dir, name))
+
+
+def stream_source_path(spark: SparkSession, path: str) -> str:
+    """A path a file stream accepts: folders as they are, a single file as an exact glob.
+
+    File streams watch folders; a table stored as one file is read through the
+    glob ``<parent>/{<name>}``, which matches that file alone.
+    """
+    from tidelake import fs
+    if fs.is_file(spark, path):
+        parent, _, name = path.rstrip("/").rpartition("/")
+        return f"{parent}/{{{name}}}"
+    return path

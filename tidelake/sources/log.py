@@ -21,6 +21,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidelake.schemas import LOG_SCHEMA
+from tidelake.sources.files import stream_source_path
 
 EARLIEST, LATEST = -2, -1
 
@@ -115,7 +116,7 @@ def topic_stream_scan(spark: SparkSession, topic: str, *, path: str | None = Non
     stream = spark.readStream.schema(LOG_SCHEMA)
     for key, value in options.items():
         stream = stream.option(key, value)
-    stream = stream.parquet(path).where(F.col("topic") == topic)
+    stream = stream.parquet(stream_source_path(spark, path)).where(F.col("topic") == topic)
     uses_latest = default == LATEST or LATEST in per_partition.values()
     latest_col = None
     if uses_latest:
