@@ -8,14 +8,17 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
-from tidelake.functions.avro import AvroRecord, decode_state, decoded_fields, field_value, is_bad_record
+from tidelake.functions.avro import AvroRecord, decode_state, decoded_fields, is_bad_record
+from tidelake.functions.avro_batches import arrow_output_type, batch_decoder
 from tidelake.functions.binary import bytes_to_text, magic_byte, schema_id, wire_body
 from tidelake.operators.flatten import expand_struct
 from tidelake.schemas import CDC_ENVELOPE_SCHEMA, CDC_PAYLOAD_FIELDS, LOG_COORDINATES
 
 PERMISSIVE, FAILFAST = "PERMISSIVE", "FAILFAST"
-_BODY, _STATE = "_avro_body", "_avro_state"
+ARROW, SQL = "arrow", "sql"
+_BODY, _STATE, _OK = "_avro_body", "_avro_state", "_avro_ok"
 
 
 def message_to_text(log: DataFrame) -> DataFrame:
@@ -32,8 +35,39 @@ def strip_wire_header(log: DataFrame) -> DataFrame:
                       wire_body("value").alias("body"))
 
 
+def decode_values(df: DataFrame, value_col: str, record: AvroRecord, keep: list[str], *,
+                  engine: str = ARROW, writers: dict[int, AvroRecord] | None = None) -> DataFrame:
+    """``keep``, then the record's fields (typed), then ``_avro_ok``.
+
+    ``value_col`` holds registry-framed messages. ``_avro_ok`` is null for a
+    null message (or, with ``writers``, an id without a writer) and false for a
+    body that is not a complete record. Engines: 'arrow' decodes Arrow batches
+    inside the tasks; 'sql' uses one built-in expression and needs no Python
+    workers (one writer schema only).
+    """
+    if engine == ARROW:
+        out = T.StructType([df.schema[c] for c in keep]
+                           + [T.StructField(n, T._parse_datatype_string(t)) for n, t in arrow_output_type(record)]
+                           + [T.StructField(_OK, T.BooleanType())])
+        inputs = list(dict.fromkeys([*keep, value_col]))
+        decoded = df.select(*[F.col(f"`{c}`") for c in inputs]).mapInArrow(
+            batch_decoder(record, value_col, keep, writers=writers, ok_col=_OK), out)
+        return decoded.select(*[F.col(f"`{c}`") for c in keep],
+                              *[F.col(f"`{n}`").cast(record.spark_type(n)).alias(n) for n in record.field_names],
+                              _OK)
+    if engine != SQL:
+        raise ValueError(f"engine must be {ARROW!r} or {SQL!r}")
+    if writers is not None:
+        raise ValueError("decoding by schema id needs the arrow engine")
+    staged = df.select(*[F.col(f"`{c}`") for c in keep], wire_body(value_col).alias(_BODY))
+    walked = staged.select("*", decode_state(record, _BODY).alias(_STATE))
+    body, state = F.col(_BODY), F.col(_STATE)
+    return walked.select(*[F.col(f"`{c}`") for c in keep], *decoded_fields(state, body, record),
+                         F.when(body.isNotNull(), ~is_bad_record(state, body)).alias(_OK))
+
+
 def avro_decode(log: DataFrame, value_schema: str, mode: str = PERMISSIVE,
-                keep: list[str] | None = None) -> DataFrame:
+                keep: list[str] | None = None, engine: str = ARROW) -> DataFrame:
     """Decode each message's Avro body with one writer schema.
 
     The first five bytes are skipped without being checked. Output: the log
@@ -49,17 +83,11 @@ def avro_decode(log: DataFrame, value_schema: str, mode: str = PERMISSIVE,
     clash = {c.lower() for c in keep} & {n.lower() for n in record.field_names}
     if clash:
         raise ValueError(f"decoded fields {sorted(clash)} clash with kept log columns")
-    staged = log.select(*[F.col(f"`{c}`") for c in keep], wire_body("value").alias(_BODY))
-    walked = staged.select(*[F.col(f"`{c}`") for c in keep], F.col(_BODY),
-                           decode_state(record, _BODY).alias(_STATE))
-    body, state = F.col(_BODY), F.col(_STATE)
-    fields = decoded_fields(state, body, record)
+    decoded = decode_values(log, "value", record, keep, engine=engine)
     if mode == FAILFAST:
-        # A filter, not a projection: column pruning may drop unused fields,
-        # but it never drops a filter, so every row is checked.
-        walked = walked.where(F.when(is_bad_record(state, body), F.raise_error(
+        decoded = decoded.where(F.when(F.col(_OK) == F.lit(False), F.raise_error(
             F.lit("Malformed Avro record found while decoding in FAILFAST mode"))).otherwise(F.lit(True)))
-    return walked.select(*[F.col(f"`{c}`") for c in keep], *fields)
+    return decoded.select(*[F.col(f"`{c}`") for c in keep], *record.field_names)
 
 
 def decode_with_status(log: DataFrame, schemas: dict[int, str], value_schema: str,
@@ -69,47 +97,30 @@ def decode_with_status(log: DataFrame, schemas: dict[int, str], value_schema: st
     ``schemas`` maps registry ids to schema text; ``value_schema`` fixes the
     output fields (a field the writer's schema lacks is null). Adds
     ``schema_id`` and ``status``: null_value, short_value, bad_magic,
-    unknown_schema, bad_record or ok. Fields are null unless ok. Only the
-    walk for the message's own schema runs on each row.
+    unknown_schema, bad_record or ok. Fields are null unless ok.
     """
     target = AvroRecord(value_schema)
     keep = list(keep if keep is not None else ["topic", "partition", "offset"])
-    writers: dict[int, AvroRecord | None] = {}
+    writers: dict[int, AvroRecord] = {}
     for sid, text in schemas.items():
         try:
             writers[sid] = AvroRecord(text)
-        except (ValueError, NotImplementedError, TypeError, KeyError):
-            writers[sid] = None  # registered, but not a record this decoder reads
-    staged = log.select(*[F.col(f"`{c}`") for c in keep], F.col("value"),
-                        schema_id("value").alias("schema_id"),
-                        magic_byte("value").alias("_magic"),
-                        wire_body("value").alias(_BODY))
-    decodable = {sid: rec for sid, rec in writers.items() if rec is not None}
-    walks = [F.when(F.col("schema_id") == sid, decode_state(rec, _BODY)).alias(f"_st_{sid}")
-             for sid, rec in sorted(decodable.items())]
-    walked = staged.select("*", *walks)
-    ok = F.lit(False)
-    for sid in decodable:
-        ok = ok | ((F.col("schema_id") == sid) & F.coalesce(F.col(f"_st_{sid}.ok"), F.lit(False)))
-    known = F.col("schema_id").isin(list(writers)) if writers else F.lit(False)
-    status = (F.when(F.col("value").isNull(), "null_value")
-              .when(F.length("value") <= 5, "short_value")
+        except (ValueError, NotImplementedError, TypeError, KeyError, AttributeError):
+            continue  # registered, but not a record: its messages are bad records
+    staged = log.select(*[F.col(f"`{c}`") for c in keep], "value",
+                        schema_id("value").alias("schema_id"), magic_byte("value").alias("_magic"),
+                        F.length("value").alias("_length"))
+    decoded = decode_values(staged, "value", target, [*keep, "schema_id", "_magic", "_length"],
+                            writers=writers)
+    known = F.col("schema_id").isin(list(schemas)) if schemas else F.lit(False)
+    status = (F.when(F.col("_length").isNull(), "null_value")
+              .when(F.col("_length") <= 5, "short_value")
               .when(F.col("_magic") != 0, "bad_magic")
               .when(~known, "unknown_schema")
-              .when(~ok, "bad_record")
+              .when(~F.coalesce(F.col(_OK), F.lit(False)), "bad_record")
               .otherwise("ok"))
-    fields = []
-    for name in target.field_names:
-        value = F.lit(None).cast(target.spark_type(name))
-        for sid, rec in sorted(decodable.items()):
-            if name in rec.field_names:
-                value = F.when(F.col("schema_id") == sid,
-                               field_value(F.col(f"_st_{sid}"), rec, name).cast(target.spark_type(name))
-                               ).otherwise(value)
-        fields.append(value.alias(name))
-    out = walked.select(*[F.col(f"`{c}`") for c in keep], "schema_id", status.alias("status"), *fields)
-    return out.select(*[F.col(f"`{c}`") for c in keep], "schema_id", "status",
-                      *[F.when(F.col("status") == "ok", F.col(n)).alias(n) for n in target.field_names])
+    return decoded.select(*[F.col(f"`{c}`") for c in keep], "schema_id", status.alias("status"),
+                          *[F.when(status == "ok", F.col(n)).alias(n) for n in target.field_names])
 
 
 def cdc_envelope(value_text: Column) -> Column:

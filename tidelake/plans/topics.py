@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tidelake.operators import decode, logstats
 from tidelake.sources import registry
-from tidelake.sources.files import read_table, table_path
+from tidelake.sources.files import read_table, spread, table_path
 from tidelake.sources.log import read_archived_log
 from tidelake.sources.log import topic_batch_scan as scan_range
 
@@ -47,13 +47,13 @@ def strip_wire_header(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def avro_decode(spark: SparkSession, tables_dir: str, mode: str = decode.PERMISSIVE) -> DataFrame:
     """Event messages decoded with the topic's newest value schema."""
-    return decode.avro_decode(event_log(spark, tables_dir), event_value_schema(spark, tables_dir), mode)
+    return decode.avro_decode(spread(event_log(spark, tables_dir)), event_value_schema(spark, tables_dir), mode)
 
 
 def decode_by_schema_id(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each distinct event message decoded with the schema its header names, with a status."""
     reg = read_table(spark, tables_dir, REGISTRY)
-    positions = logstats.dedupe_positions(event_log(spark, tables_dir))
+    positions = spread(logstats.dedupe_positions(event_log(spark, tables_dir)))
     return decode.decode_with_status(positions, registry.schemas_by_id(reg),
                                      registry.latest_value_schema(reg, EVENT_TOPIC))
 

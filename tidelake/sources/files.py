@@ -25,3 +25,11 @@ def stream_source_path(spark: SparkSession, path: str) -> str:
         parent, _, name = path.rstrip("/").rpartition("/")
         return f"{parent}/{{{name}}}"
     return path
+
+
+def spread(df: DataFrame, minimum: int | None = None) -> DataFrame:
+    """Round-robin ``df`` over at least ``minimum`` tasks (default: the cluster's
+    parallelism) when its files give fewer, before a CPU-heavy step. A table of
+    many files is left as it is."""
+    target = minimum or df.sparkSession.sparkContext.defaultParallelism
+    return df.repartition(target) if df.rdd.getNumPartitions() < target else df
