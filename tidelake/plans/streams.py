@@ -94,11 +94,15 @@ def start_incremental_mart(refined_stream: DataFrame, mart_path: str, checkpoint
 
     def apply(batch: DataFrame, batch_id: int) -> None:
         session = batch.sparkSession
-        if batch_id in sinks.committed_versions(session, mart_path):
-            return
-        deltas = marts.sum_weighted(marts.weighted_measures(batch, amount_col), keys)
-        current = sinks.read_latest_version(session, mart_path, mart_schema)
-        sinks.write_version(merge_deltas(current, deltas, keys), mart_path, batch_id)
+        batch = sinks.consumed(batch)
+        try:
+            if batch_id in sinks.committed_versions(session, mart_path):
+                return
+            deltas = marts.sum_weighted(marts.weighted_measures(batch, amount_col), keys)
+            current = sinks.read_latest_version(session, mart_path, mart_schema)
+            sinks.write_version(merge_deltas(current, deltas, keys), mart_path, batch_id)
+        finally:
+            batch.unpersist()
 
     return sinks.start_batches(distinct, checkpoint, apply, trigger=trigger)
 
