@@ -34,6 +34,7 @@ def log_rows(spark, values):
 
 @pytest.mark.parametrize("engine", ["arrow", "sql"])
 def test_golden_message_and_bad_records(spark, engine):
+    # Deliberately damaged copies of the golden message, made up for the test.
     values = [GOLDEN, GOLDEN[:-2], b"\x07" + GOLDEN[1:], None, GOLDEN[:5], b"\x00\x00", GOLDEN + b"\x01\x02"]
     out = decode.avro_decode(log_rows(spark, values), V2, engine=engine).orderBy("offset").collect()
     fields = [(r.clientId, r.clientTransactionId, r.clientCustomerId, r.clientPaymentSourceId, r.data) for r in out]

@@ -1,4 +1,4 @@
-"""Streaming sinks and jobs: exactly-once after restarts, multi-batch marts, sink contracts."""
+"""Streaming sinks and jobs: exactly-once after restarts, multi-batch marts, sink rules."""
 
 from __future__ import annotations
 

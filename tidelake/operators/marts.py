@@ -185,13 +185,17 @@ def late_arrivals(refined: DataFrame) -> DataFrame:
 def commit_freshness(refined: DataFrame) -> DataFrame:
     """Per refined commit: rows, commit time, largest and mean delay from log time.
 
-    Exact copies count once. Rows are compared through a SHA-256 digest of the
-    whole row, so the de-duplicating shuffle carries a digest and two
-    timestamps instead of the full 95-column row.
+    Exact copies count once. Copies share their change identity and commit, so
+    rows are compared on those columns plus two independent hashes of the whole
+    row (96 bits); the de-duplicating shuffle then carries a few narrow columns
+    instead of the 95-column row.
     """
-    digest = F.sha2(F.to_json(F.struct(*[F.col(f"`{c}`") for c in refined.columns])), 256)
-    rows = refined.select("_commit_version", "_commit_timestamp", "_kafka_timestamp",
-                          digest.alias("_row")).dropDuplicates(["_commit_version", "_row"])
+    from tidelake.schemas import REFINED_CHANGE_KEY
+    every = [F.col(f"`{c}`") for c in refined.columns]
+    key = [*REFINED_CHANGE_KEY, "_commit_version"]
+    rows = refined.select(*key, "_commit_timestamp", "_kafka_timestamp",
+                          F.xxhash64(*every).alias("_h1"), F.hash(*every).alias("_h2")
+                          ).dropDuplicates([*key, "_h1", "_h2"])
     delay = (F.unix_micros("_commit_timestamp") - F.unix_micros("_kafka_timestamp")) / F.lit(1_000_000)
     return rows.groupBy("_commit_version").agg(
         F.max("_commit_timestamp").alias("commit_timestamp"),

@@ -49,22 +49,28 @@ def parse_offsets(spec: str | dict | None, topic: str, default: int) -> tuple[in
     return default, per_partition
 
 
-def _bound_predicate(default: int, per_partition: dict[int, int], is_start: bool,
-                     latest_by_partition: Column | None = None) -> Column:
-    def one(bound: int) -> Column:
-        if bound == EARLIEST:
-            return F.lit(True) if is_start else F.lit(False)
-        if bound == LATEST:
-            if is_start:
-                if latest_by_partition is None:
-                    return F.lit(False)
-                return F.col("offset") > latest_by_partition
+def _one_bound(bound: int, is_start: bool, latest: Column | None = None) -> Column:
+    if bound == EARLIEST:
+        return F.lit(is_start)
+    if bound == LATEST:
+        if not is_start:
             return F.lit(True)
-        return F.col("offset") >= bound if is_start else F.col("offset") < bound
+        return F.lit(False) if latest is None else F.col("offset") > latest
+    return F.col("offset") >= F.lit(bound) if is_start else F.col("offset") < F.lit(bound)
+
 
-    predicate = one(default)
-    for partition, bound in sorted(per_partition.items()):
-        predicate = F.when(F.col("partition") == partition, one(bound)).otherwise(predicate)
+def _bound_predicate(default: int, per_partition: dict[int, int], is_start: bool,
+                     latest_by_partition: Column | None = None) -> Column:
+    """Per-partition bounds as an OR of simple comparisons, which file sources push down."""
+    listed = sorted(per_partition)
+    terms = [(F.col("partition") == F.lit(p)) & _one_bound(b, is_start, latest_by_partition)
+             for p, b in sorted(per_partition.items())]
+    rest = _one_bound(default, is_start, latest_by_partition)
+    if listed:
+        rest = ~F.col("partition").isin(listed) & rest
+    predicate = rest
+    for term in terms:
+        predicate = predicate | term
     return predicate
 
 
