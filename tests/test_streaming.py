@@ -132,3 +132,15 @@ def test_complete_sink_holds_only_the_latest_result(spark, sf_mid):
     expected = spark.read.parquet(os.path.join(sf_mid, "refined_feed.parquet")).groupBy("clientId").agg(
         F.count(F.lit(1)).alias("rows"))
     assert sorted(spark_rows(table)[1], key=repr) == sorted(spark_rows(expected)[1], key=repr)
+
+
+def test_bounded_dedupe_matches_exact_on_prompt_replays(spark, sf_mid):
+    work = fresh(spark, "bounded")
+    split_feed(spark, os.path.join(sf_mid, "refined_feed.parquet"), f"{work}/feed", 2)
+    stream = streams.refined_feed_stream(spark, f"{work}/feed", max_files_per_trigger=1)
+    sinks.run_to_end(streams.start_client_daily_mart(stream, f"{work}/mart", f"{work}/c",
+                                                     trigger=sinks.AVAILABLE_NOW, dedupe_within="3650 days"))
+    schema = spark.createDataFrame([], "clientId string, transaction_date date, payments bigint, amount double").schema
+    mart = sinks.read_latest_version(spark, f"{work}/mart", schema)
+    expected = marts.mart_aggregate(spark.read.parquet(os.path.join(sf_mid, "refined_feed.parquet")))
+    assert sorted(spark_rows(mart)[1], key=repr) == sorted(spark_rows(expected)[1], key=repr)

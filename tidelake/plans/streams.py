@@ -35,30 +35,47 @@ def refined_feed_stream(spark: SparkSession, path: str, max_files_per_trigger: i
     return reader.parquet(stream_source_path(spark, path))
 
 
-def weighted_daily(changes: DataFrame, keys: list[str], amount_col: str) -> DataFrame:
+def distinct_changes_stream(changes: DataFrame, within: str | None = None) -> DataFrame:
+    """Distinct refined changes of a stream (or batch).
+
+    Without ``within`` every change identity seen stays in the state store
+    (exact). With ``within`` (such as "2 days") a replayed change is caught when
+    it arrives within that much commit time of the first copy, and the state is
+    bounded by the watermark on ``_commit_timestamp``.
+    """
+    if within is None or not changes.isStreaming:
+        return changes.dropDuplicates(REFINED_CHANGE_KEY)
+    return (changes.withWatermark("_commit_timestamp", within)
+            .dropDuplicatesWithinWatermark(REFINED_CHANGE_KEY))
+
+
+def weighted_daily(changes: DataFrame, keys: list[str], amount_col: str,
+                   dedupe_within: str | None = None) -> DataFrame:
     """Distinct changes, weighted and summed per key (a streaming aggregation when streaming)."""
-    distinct = changes.dropDuplicates(REFINED_CHANGE_KEY)
+    distinct = distinct_changes_stream(changes, dedupe_within)
     summed = marts.sum_weighted(marts.weighted_measures(distinct, amount_col), keys)
     return marts.finish_amount(summed)
 
 
 def start_client_daily_mart(refined_stream: DataFrame, mart_path: str, checkpoint: str, *,
-                            trigger: str | None = sinks.DEFAULT_TRIGGER) -> StreamingQuery:
+                            trigger: str | None = sinks.DEFAULT_TRIGGER,
+                            dedupe_within: str | None = None) -> StreamingQuery:
     """Keep payments and amount per client per day current in the curated table.
 
     A streaming aggregation holds the running sums in the checkpointed state
     store; each trigger upserts the groups it changed and removes groups whose
     count reached 0.
     """
-    result = weighted_daily(refined_stream, DAILY_KEYS, "transaction_homeAmount")
+    result = weighted_daily(refined_stream, DAILY_KEYS, "transaction_homeAmount", dedupe_within)
     return sinks.start_update(result, mart_path, checkpoint, DAILY_KEYS, trigger=trigger,
                               keep=F.col("payments") != 0)
 
 
 def start_merchant_daily_mart(refined_stream: DataFrame, mart_path: str, checkpoint: str, *,
-                              trigger: str | None = sinks.DEFAULT_TRIGGER) -> StreamingQuery:
+                              trigger: str | None = sinks.DEFAULT_TRIGGER,
+                              dedupe_within: str | None = None) -> StreamingQuery:
     """Rewrite payments and merchant-currency amount per merchant, day and currency on each trigger."""
-    result = weighted_daily(refined_stream, MERCHANT_KEYS, "transaction_merchantAmount")
+    result = weighted_daily(refined_stream, MERCHANT_KEYS, "transaction_merchantAmount", dedupe_within)
     return sinks.start_complete(result, mart_path, checkpoint, trigger=trigger, keep=F.col("payments") != 0)
 
 
@@ -77,7 +94,8 @@ def merge_deltas(current: DataFrame, deltas: DataFrame, keys: list[str]) -> Data
 
 def start_incremental_mart(refined_stream: DataFrame, mart_path: str, checkpoint: str, *,
                            keys: list[str] | None = None, amount_col: str = "transaction_homeAmount",
-                           trigger: str | None = sinks.DEFAULT_TRIGGER) -> StreamingQuery:
+                           trigger: str | None = sinks.DEFAULT_TRIGGER,
+                           dedupe_within: str | None = None) -> StreamingQuery:
     """Apply each micro-batch's weighted sums to the mart table.
 
     Changes repeated across batches are dropped by streaming de-duplication;
@@ -86,7 +104,7 @@ def start_incremental_mart(refined_stream: DataFrame, mart_path: str, checkpoint
     finds its version and applies nothing twice.
     """
     keys = keys or DAILY_KEYS
-    distinct = refined_stream.dropDuplicates(REFINED_CHANGE_KEY)
+    distinct = distinct_changes_stream(refined_stream, dedupe_within)
     spark = refined_stream.sparkSession
     key_types = {f.name: f.dataType for f in refined_stream.schema.fields}
     mart_schema = spark.createDataFrame([], ", ".join(
