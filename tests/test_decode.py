@@ -125,3 +125,10 @@ def test_record_schema_parsing():
     assert record.field_names[0] == "clientId" and len(record.field_names) == 5
     with pytest.raises(NotImplementedError):
         AvroRecord({"type": "record", "name": "x", "fields": [{"name": "a", "type": {"type": "array", "items": "int"}}]})
+
+
+def test_native_engine_needs_its_package(spark):
+    if decode.native_avro_available(spark):
+        pytest.skip("spark-avro is installed")
+    with pytest.raises(RuntimeError, match="spark-avro"):
+        decode.avro_decode(log_rows(spark, [GOLDEN]), V2, engine="native")

@@ -144,3 +144,15 @@ def test_bounded_dedupe_matches_exact_on_prompt_replays(spark, sf_mid):
     mart = sinks.read_latest_version(spark, f"{work}/mart", schema)
     expected = marts.mart_aggregate(spark.read.parquet(os.path.join(sf_mid, "refined_feed.parquet")))
     assert sorted(spark_rows(mart)[1], key=repr) == sorted(spark_rows(expected)[1], key=repr)
+
+
+def test_append_to_named_table_uses_its_partitioning(spark, sf_small):
+    work = fresh(spark, "named")
+    name = f"appended_{uuid.uuid4().hex[:8]}"
+    stream = topic_stream_scan(spark, "Transaction", path=os.path.join(sf_small, "event_log.parquet"))
+    sinks.run_to_end(sinks.start_append_table(stream, name, f"{work}/c", partition_by=["partition"],
+                                              location=f"{work}/t", trigger=sinks.AVAILABLE_NOW))
+    assert sinks.table_partitions(spark, name) == ["partition"]
+    assert os.path.isdir(os.path.join(local(f"{work}/t"), "partition=0"))
+    source = spark.read.schema(LOG_SCHEMA).parquet(os.path.join(sf_small, "event_log.parquet"))
+    assert sinks.read_appended(spark, f"{work}/t", LOG_SCHEMA).count() == source.count()

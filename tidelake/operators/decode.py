@@ -17,7 +17,7 @@ from tidelake.operators.flatten import expand_struct
 from tidelake.schemas import CDC_ENVELOPE_SCHEMA, CDC_PAYLOAD_FIELDS, LOG_COORDINATES
 
 PERMISSIVE, FAILFAST = "PERMISSIVE", "FAILFAST"
-ARROW, SQL = "arrow", "sql"
+ARROW, SQL, NATIVE = "arrow", "sql", "native"
 _BODY, _STATE, _OK = "_avro_body", "_avro_state", "_avro_ok"
 
 
@@ -55,8 +55,10 @@ def decode_values(df: DataFrame, value_col: str, record: AvroRecord, keep: list[
         return decoded.select(*[F.col(f"`{c}`") for c in keep],
                               *[F.col(f"`{n}`").cast(record.spark_type(n)).alias(n) for n in record.field_names],
                               _OK)
+    if engine == NATIVE:
+        return _decode_native(df, value_col, record, keep)
     if engine != SQL:
-        raise ValueError(f"engine must be {ARROW!r} or {SQL!r}")
+        raise ValueError(f"engine must be {ARROW!r}, {SQL!r} or {NATIVE!r}")
     if writers is not None:
         raise ValueError("decoding by schema id needs the arrow engine")
     staged = df.select(*[F.col(f"`{c}`") for c in keep], wire_body(value_col).alias(_BODY))
@@ -66,6 +68,28 @@ def decode_values(df: DataFrame, value_col: str, record: AvroRecord, keep: list[
                          F.when(body.isNotNull(), ~is_bad_record(state, body)).alias(_OK))
 
 
+def native_avro_available(spark) -> bool:
+    """True when the spark-avro package (``from_avro``) is on the classpath."""
+    try:
+        spark.sparkContext._jvm.java.lang.Class.forName("org.apache.spark.sql.avro.AvroDataToCatalyst")
+        return True
+    except Exception:
+        return False
+
+
+def _decode_native(df: DataFrame, value_col: str, record: AvroRecord, keep: list[str]) -> DataFrame:
+    """Decode with Spark's own ``from_avro`` (needs the spark-avro package)."""
+    if not native_avro_available(df.sparkSession):
+        raise RuntimeError("the spark-avro package is not on the classpath; use engine 'arrow' or 'sql'")
+    from pyspark.sql.avro.functions import from_avro
+    body = wire_body(value_col)
+    decoded = df.select(*[F.col(f"`{c}`") for c in keep], F.col(value_col).isNull().alias("_null"),
+                        from_avro(body, record.schema_json, {"mode": "PERMISSIVE"}).alias("_rec"))
+    return decoded.select(*[F.col(f"`{c}`") for c in keep],
+                          *[F.col(f"_rec.`{n}`").cast(record.spark_type(n)).alias(n) for n in record.field_names],
+                          F.when(~F.col("_null"), F.col("_rec").isNotNull()).alias(_OK))
+
+
 def avro_decode(log: DataFrame, value_schema: str, mode: str = PERMISSIVE,
                 keep: list[str] | None = None, engine: str = ARROW) -> DataFrame:
     """Decode each message's Avro body with one writer schema.

@@ -98,6 +98,22 @@ def topic_batch_scan(log: DataFrame, topic: str, starting_offsets: str | dict =
                      & offset_range_filter(starting_offsets, ending_offsets, topic))
 
 
+def read_topic_batch(spark: SparkSession, topic: str, starting_offsets: str | dict = "earliest",
+                     ending_offsets: str | dict = "latest", *, path: str | None = None,
+                     options: dict[str, str] | None = None) -> DataFrame:
+    """A bounded read of ``topic``: from the archived log at ``path``, else from the broker."""
+    if path is not None:
+        return topic_batch_scan(read_archived_log(spark, path), topic, starting_offsets, ending_offsets)
+    reader = (spark.read.format("kafka").option("subscribe", topic)
+              .option("startingOffsets", starting_offsets if isinstance(starting_offsets, str)
+                      else json.dumps(starting_offsets))
+              .option("endingOffsets", ending_offsets if isinstance(ending_offsets, str)
+                      else json.dumps(ending_offsets)))
+    for key, value in (options or {}).items():
+        reader = reader.option(key, value)
+    return reader.load()
+
+
 def topic_stream_scan(spark: SparkSession, topic: str, *, path: str | None = None,
                       starting_offsets: str | dict = "earliest",
                       options: dict[str, str] | None = None) -> DataFrame:
