@@ -132,3 +132,48 @@ def test_native_engine_needs_its_package(spark):
         pytest.skip("spark-avro is installed")
     with pytest.raises(RuntimeError, match="spark-avro"):
         decode.avro_decode(log_rows(spark, [GOLDEN]), V2, engine="native")
+
+
+WIDE = json.dumps({"type": "record", "name": "Wide", "fields": [
+    {"name": "s", "type": "string"}, {"name": "n", "type": ["null", "long"]}, {"name": "i", "type": "int"},
+    {"name": "d", "type": ["double", "null"]}, {"name": "f", "type": "float"}, {"name": "b", "type": "boolean"},
+    {"name": "e", "type": {"type": "enum", "name": "Kind", "symbols": ["A", "B", "C"]}},
+    {"name": "raw", "type": ["null", "bytes"]}]})
+
+
+def avro_java_encode(spark, schema_json, records):
+    """Encode records with the Apache Avro Java library, independently of the decoders under test."""
+    jvm = spark.sparkContext._jvm
+    schema = jvm.org.apache.avro.Schema.Parser().parse(schema_json)
+    writer = jvm.org.apache.avro.generic.GenericDatumWriter(schema)
+    out = []
+    for values in records:
+        record = jvm.org.apache.avro.generic.GenericData.Record(schema)
+        for name, value in values.items():
+            if name == "e":
+                value = jvm.org.apache.avro.generic.GenericData.EnumSymbol(schema.getField("e").schema(), value)
+            if name == "raw" and value is not None:
+                value = jvm.java.nio.ByteBuffer.wrap(bytearray(value))
+            record.put(name, value)
+        stream = jvm.java.io.ByteArrayOutputStream()
+        encoder = jvm.org.apache.avro.io.EncoderFactory.get().binaryEncoder(stream, None)
+        writer.write(record, encoder)
+        encoder.flush()
+        out.append(bytes(stream.toByteArray()))
+    return out
+
+
+@pytest.mark.parametrize("engine", ["arrow", "sql"])
+def test_bodies_written_by_the_avro_library(spark, engine):
+    records = [
+        {"s": "héllo 世界", "n": -(2 ** 62), "i": -7, "d": 2.5, "f": 0.25, "b": True, "e": "C", "raw": b"\x00\xff"},
+        {"s": "", "n": None, "i": 2 ** 31 - 1, "d": None, "f": -1.5, "b": False, "e": "A", "raw": None},
+        {"s": "x" * 300, "n": 1234567890123, "i": 0, "d": -0.0, "f": 3.0, "b": True, "e": "B", "raw": b""},
+    ]
+    bodies = avro_java_encode(spark, WIDE, records)
+    df = log_rows(spark, [b"\x00\x00\x00\x00\x09" + body for body in bodies])
+    out = decode.avro_decode(df, WIDE, engine=engine).orderBy("offset").collect()
+    for row, expected in zip(out, records):
+        assert (row.s, row.n, row.i, row.d, row.f, row.b, row.e) == \
+            (expected["s"], expected["n"], expected["i"], expected["d"], expected["f"], expected["b"], expected["e"])
+        assert (None if row.raw is None else bytes(row.raw)) == expected["raw"]
