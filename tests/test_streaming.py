@@ -156,3 +156,13 @@ def test_append_to_named_table_uses_its_partitioning(spark, sf_small):
     assert os.path.isdir(os.path.join(local(f"{work}/t"), "partition=0"))
     source = spark.read.schema(LOG_SCHEMA).parquet(os.path.join(sf_small, "event_log.parquet"))
     assert sinks.read_appended(spark, f"{work}/t", LOG_SCHEMA).count() == source.count()
+
+
+def test_fresh_checkpoint_on_versioned_mart_is_refused(spark, sf_small):
+    work = fresh(spark, "versions")
+    stream = streams.refined_feed_stream(spark, os.path.join(sf_small, "refined_feed.parquet"))
+    sinks.run_to_end(streams.start_incremental_mart(stream, f"{work}/mart", f"{work}/c", trigger=sinks.AVAILABLE_NOW))
+    with pytest.raises(RuntimeError, match="refusing"):
+        streams.start_incremental_mart(stream, f"{work}/mart", f"{work}/other", trigger=sinks.AVAILABLE_NOW)
+    with pytest.raises(RuntimeError, match="refusing"):
+        streams.start_rows_per_client(stream, f"{work}/mart", f"{work}/other2", trigger=sinks.AVAILABLE_NOW)

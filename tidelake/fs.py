@@ -6,6 +6,8 @@ object stores, which a Python ``os`` call would not.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import SparkSession
 
 
@@ -80,3 +82,24 @@ def read_text(spark: SparkSession, path: str) -> str | None:
 def is_file(spark: SparkSession, path: str) -> bool:
     fs, jpath = _fs_and_path(spark, path)
     return bool(fs.exists(jpath) and fs.getFileStatus(jpath).isFile())
+
+
+def newest_numbered(spark: SparkSession, root: str, child: Callable[[int], str], pointer: str,
+                    listing: Callable[[], list[int]]) -> int | None:
+    """Newest n for which ``child(n)`` exists, found from a pointer file without listing.
+
+    The pointer names a version known to exist; versions after it are probed one
+    by one (a writer may have stopped between publishing a version and moving
+    the pointer). Without a pointer the folder is listed once.
+    """
+    text = read_text(spark, f"{root}/{pointer}")
+    if text is None or not text.strip():
+        versions = listing()
+        newest = versions[-1] if versions else None
+    else:
+        newest = int(text.strip())
+    probe = (newest + 1) if newest is not None else 0
+    while exists(spark, child(probe)):
+        newest = probe
+        probe += 1
+    return newest

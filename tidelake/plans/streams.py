@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from tidelake import fs
 from tidelake.operators import marts
 from tidelake.plans import topics
 from tidelake.schemas import LOG_SCHEMA, REFINED_CHANGE_KEY
@@ -114,7 +115,7 @@ def start_incremental_mart(refined_stream: DataFrame, mart_path: str, checkpoint
         session = batch.sparkSession
         batch = sinks.consumed(batch)
         try:
-            if batch_id in sinks.committed_versions(session, mart_path):
+            if fs.exists(session, sinks.version_path(mart_path, batch_id)):
                 return
             deltas = marts.sum_weighted(marts.weighted_measures(batch, amount_col), keys)
             current = sinks.read_latest_version(session, mart_path, mart_schema)
@@ -122,6 +123,7 @@ def start_incremental_mart(refined_stream: DataFrame, mart_path: str, checkpoint
         finally:
             batch.unpersist()
 
+    sinks.refuse_fresh_checkpoint_on_versions(spark, checkpoint, mart_path)
     return sinks.start_batches(distinct, checkpoint, apply, trigger=trigger)
 
 
