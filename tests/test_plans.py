@@ -6,7 +6,7 @@ import os
 
 from pyspark.sql import functions as F
 
-from tidelake.operators import decode, logstats
+from tidelake.operators import decode, logstats, refine
 from tidelake.plans import feeds, ingest, marts, topics
 from tidelake.schemas import LOG_SCHEMA
 
@@ -18,13 +18,18 @@ def plan_of(df) -> str:
 def test_decoders_and_refine_do_not_shuffle(spark, sf_small):
     log = topics.event_log(spark, sf_small)
     schema = topics.event_value_schema(spark, sf_small)
+    feed = feeds.transaction_feed(spark, sf_small)
     for df in (decode.avro_decode(log, schema), decode.avro_decode(log, schema, engine="sql"),
                decode.cdc_envelope_parse(topics.cdc_log(spark, sf_small)),
-               feeds.refine_events(spark, sf_small), feeds.flatten_struct(spark, sf_small),
-               decode.strip_wire_header(log)):
+               refine.refine_changes(feed), decode.strip_wire_header(log)):
         assert "Exchange" not in plan_of(df)
 
 
+def test_single_file_inputs_are_spread_before_parsing(spark, sf_small):
+    plan = plan_of(feeds.refine_events(spark, sf_small))
+    assert "RoundRobinPartitioning" in plan
+
+
 def test_only_the_avro_decoder_runs_python(spark, sf_small):
     assert "MapInArrow" in plan_of(topics.avro_decode(spark, sf_small)) or \
         "PythonMapInArrow" in plan_of(topics.avro_decode(spark, sf_small))

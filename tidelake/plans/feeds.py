@@ -13,7 +13,7 @@ from tidelake.functions.payload import parse_payload, parse_text_struct, text_to
 from tidelake.operators import changes, payload_checks, refine
 from tidelake.operators.flatten import flatten_struct as flatten_columns
 from tidelake.schemas import MERCHANT_COLUMNS, PAYMENT_SCHEMA, as_text_schema
-from tidelake.sources.files import read_table
+from tidelake.sources.files import read_table, spread
 
 TRANSACTION_FEED, MERCHANT_SNAPSHOT = "transaction_feed", "merchant_snapshot"
 _POSITION = ["topic", "partition", "offset", "_change_type", "_commit_version"]
@@ -23,6 +23,11 @@ def transaction_feed(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_table(spark, tables_dir, TRANSACTION_FEED)
 
 
+def transaction_feed_to_parse(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The raw change feed spread over the cluster before its documents are parsed."""
+    return spread(transaction_feed(spark, tables_dir))
+
+
 def lineage_columns(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The raw change feed with log columns renamed _kafka_* and change columns _raw_*."""
     return refine.lineage_columns(transaction_feed(spark, tables_dir))
@@ -30,7 +35,7 @@ def lineage_columns(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def derive_partition_date(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Payment time and its UTC day for every raw change."""
-    feed = transaction_feed(spark, tables_dir)
+    feed = transaction_feed_to_parse(spark, tables_dir)
     time_only = as_text_schema(PAYMENT_SCHEMA)
     doc = parse_text_struct(F.col("data"), time_only)
     staged = feed.select(*_POSITION, doc.getField("transaction").getField("time").alias("_time"))
@@ -96,13 +101,13 @@ def refine_events(spark: SparkSession, tables_dir: str) -> DataFrame:
     Rows with a null or empty clientId cannot land in refined; they are left to
     the quarantine (see ``not_null_check``) so that the rest of the batch lands.
     """
-    feed = transaction_feed(spark, tables_dir)
+    feed = transaction_feed_to_parse(spark, tables_dir)
     return refine.refine_changes(feed.where(~refine.violates_not_null("clientId")))
 
 
 def json_payload_parse(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every raw change with its payment document as a typed nested struct."""
-    feed = transaction_feed(spark, tables_dir)
+    feed = transaction_feed_to_parse(spark, tables_dir)
     return feed.select(*_POSITION, parse_payload(F.col("data")).alias("payment"))
 
 
@@ -114,14 +119,14 @@ def flatten_struct(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def conform_schema(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Raw changes cleansed into the refined table's exact columns and types."""
-    return refine.refine_changes(transaction_feed(spark, tables_dir), check_not_null=False)
+    return refine.refine_changes(transaction_feed_to_parse(spark, tables_dir), check_not_null=False)
 
 
 def conform_cast_failures(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per typed refined column, payload values that are present but do not convert."""
-    return payload_checks.cast_failures(transaction_feed(spark, tables_dir))
+    return payload_checks.cast_failures(transaction_feed_to_parse(spark, tables_dir))
 
 
 def payload_schema_drift(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Payload paths the refined schema does not know, with counts and first commit version."""
-    return payload_checks.schema_drift(transaction_feed(spark, tables_dir))
+    return payload_checks.schema_drift(transaction_feed_to_parse(spark, tables_dir))

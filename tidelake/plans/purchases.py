@@ -12,11 +12,12 @@ from pyspark.sql import functions as F
 
 from tidelake.operators.marts import MONEY_SUM, money
 from tidelake.operators.refine import refine_changes
+from tidelake.sources.files import spread
 
 
 def client_day_purchases(raw_rows: DataFrame, state: str = "purchase") -> DataFrame:
     """Count and amount of payments in ``state`` (exact, case-sensitive) per client and day."""
-    refined = refine_changes(raw_rows, check_not_null=False)
+    refined = refine_changes(spread(raw_rows), check_not_null=False)
     # A conditional aggregate instead of a filter: a filter on a parsed field
     # would be pushed below the projection and parse every document twice.
     is_match = F.col("transaction_state") == state
