@@ -166,3 +166,29 @@ def test_fresh_checkpoint_on_versioned_mart_is_refused(spark, sf_small):
         streams.start_incremental_mart(stream, f"{work}/mart", f"{work}/other", trigger=sinks.AVAILABLE_NOW)
     with pytest.raises(RuntimeError, match="refusing"):
         streams.start_rows_per_client(stream, f"{work}/mart", f"{work}/other2", trigger=sinks.AVAILABLE_NOW)
+
+
+def test_topic_to_mart_as_streams_equals_batch(spark, sf_small):
+    from tidelake.operators.refine import refine_changes
+    from tidelake.plans import refining
+    work = fresh(spark, "pipeline")
+    log_path = os.path.join(sf_small, "event_log.parquet")
+    raw = ingest.raw_transaction_table(spark, f"{work}/raw")
+    quarantine = ingest.quarantine_table(spark, f"{work}/quarantine")
+    refined = refining.refined_transaction_table(spark, f"{work}/refined")
+    schema = topics.event_value_schema(spark, sf_small)
+    sinks.run_to_end(ingest.start_event_ingest(topic_stream_scan(spark, "Transaction", path=log_path), schema,
+                                               raw, quarantine, f"{work}/c1", trigger=sinks.AVAILABLE_NOW))
+    sinks.run_to_end(refining.start_refine(raw.changes_stream(), refined, f"{work}/c2",
+                                           trigger=sinks.AVAILABLE_NOW))
+    sinks.run_to_end(streams.start_incremental_mart(refined.changes_stream(), f"{work}/mart", f"{work}/c3",
+                                                    trigger=sinks.AVAILABLE_NOW))
+    batch_refined = refine_changes(raw.changes())
+    streamed_refined = refined.changes().select(*batch_refined.columns)
+    assert streamed_refined.exceptAll(batch_refined).count() == 0
+    assert batch_refined.exceptAll(streamed_refined).count() == 0
+    mart_schema = spark.createDataFrame([], "clientId string, transaction_date date, payments bigint, amount double").schema
+    mart = sinks.read_latest_version(spark, f"{work}/mart", mart_schema)
+    expected = marts.mart_aggregate(batch_refined)
+    assert sorted(spark_rows(mart)[1], key=repr) == sorted(spark_rows(expected)[1], key=repr)
+    assert mart.count() > 0
