@@ -11,7 +11,10 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tidelake.schemas import DELETE, INSERT, POSTIMAGE, PREIMAGE, REFINED_CHANGE_KEY
+from tidelake.operators.refine import utc_date
+from tidelake.operators.sizing import broadcast_if_small
+from tidelake.schemas import (DELETE, INSERT, POSTIMAGE, PREIMAGE, REFINED_CHANGE_KEY,
+                              REFINED_POSITION)
 
 # Amounts are stored as double but carry two decimals; sums run on decimals so
 # that they are exact, then come back as double.
@@ -86,7 +89,6 @@ def mart_join(changes: DataFrame, dimension: DataFrame, on: list[tuple[str, str]
         term = changes[left_col] == dimension[right_col]
         condition = term if condition is None else condition & term
     if broadcast_limit_rows is not None:
-        from tidelake.operators.sizing import broadcast_if_small
         dimension = broadcast_if_small(dimension, broadcast_limit_rows)
     return changes.join(dimension, condition, how)
 
@@ -106,7 +108,6 @@ def current_by_position(refined: DataFrame, values: list[str],
     repeated changes meet once per input partition). Positions ending removed
     are dropped. Adds ``last_raw_commit_version``.
     """
-    from tidelake.schemas import REFINED_POSITION
     position = position or REFINED_POSITION
     rank = F.lit(None).cast("int")
     for kind, value in _CHANGE_RANK.items():
@@ -171,7 +172,6 @@ def amount_percentiles(refined: DataFrame, keys: list[str], amount_col: str = "t
 
 def late_arrivals(refined: DataFrame) -> DataFrame:
     """Inserted payments that reached the log on a later UTC day than their payment day."""
-    from tidelake.operators.refine import utc_date
     inserts = inserted_changes(refined).where(F.col("transaction_time").isNotNull())
     arrivals = inserts.select("transaction_date", utc_date("_kafka_timestamp").alias("arrival_date"),
                               ((F.unix_micros("_kafka_timestamp") - F.unix_micros("transaction_time"))
@@ -190,7 +190,6 @@ def commit_freshness(refined: DataFrame) -> DataFrame:
     row (96 bits); the de-duplicating shuffle then carries a few narrow columns
     instead of the 95-column row.
     """
-    from tidelake.schemas import REFINED_CHANGE_KEY
     every = [F.col(f"`{c}`") for c in refined.columns]
     key = [*REFINED_CHANGE_KEY, "_commit_version"]
     rows = refined.select(*key, "_commit_timestamp", "_kafka_timestamp",

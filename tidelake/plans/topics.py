@@ -11,8 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tidelake.operators import decode, logstats
 from tidelake.sources import registry
 from tidelake.sources.files import read_table, spread, table_path
-from tidelake.sources.log import read_archived_log
-from tidelake.sources.log import topic_batch_scan as scan_range
+from tidelake.sources.log import read_archived_log, read_topic_batch
 
 EVENT_TOPIC, CDC_TOPIC = "Transaction", "Client"
 EVENT_LOG, CDC_LOG, REGISTRY = "event_log", "cdc_log", "schema_registry"
@@ -67,8 +66,8 @@ def topic_batch_scan(spark: SparkSession, tables_dir: str, topic: str = EVENT_TO
                      starting_offsets: str | dict = "earliest",
                      ending_offsets: str | dict = "latest") -> DataFrame:
     """A bounded offset range of one topic's archived log."""
-    log = event_log(spark, tables_dir) if topic == EVENT_TOPIC else cdc_log(spark, tables_dir)
-    return scan_range(log, topic, starting_offsets, ending_offsets)
+    name = EVENT_LOG if topic == EVENT_TOPIC else CDC_LOG
+    return read_topic_batch(spark, topic, starting_offsets, ending_offsets, path=table_path(tables_dir, name))
 
 
 def dedupe_topic_replay(spark: SparkSession, tables_dir: str) -> DataFrame:
