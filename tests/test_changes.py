@@ -83,3 +83,21 @@ def test_change_capture_between_snapshots(spark):
                    ("b", "y ", "update_postimage", 1), ("c", "z", "delete", 1), ("c", "z", "insert", 0),
                    ("d", "q", "insert", 1)]
     assert {r._commit_timestamp for r in out if r._commit_version == 1} == {t1}
+
+
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_applying_captured_changes_rebuilds_each_snapshot(spark, data_root, scale):
+    import os
+    from pyspark.sql import functions as F
+    from tidelake.schemas import MERCHANT_COLUMNS
+    snaps = spark.read.parquet(os.path.join(data_root, scale, "merchant_snapshot.parquet"))
+    captured = changes.change_capture(snaps, "id", MERCHANT_COLUMNS)
+    versions = sorted(r[0] for r in snaps.select("snapshot_version").distinct().collect())
+    for prev, ver in zip(versions, versions[1:]):
+        before = snaps.where(F.col("snapshot_version") == prev).select(*MERCHANT_COLUMNS).distinct()
+        after = snaps.where(F.col("snapshot_version") == ver).select(*MERCHANT_COLUMNS).distinct()
+        feed = (before.withColumn("_change_type", F.lit("insert")).withColumn("_commit_version", F.lit(prev))
+                .withColumn("_commit_timestamp", F.lit(None).cast("timestamp"))
+                .unionByName(captured.where(F.col("_commit_version") == ver)))
+        rebuilt = changes.net_rows(feed)
+        assert rebuilt.exceptAll(after).count() == 0 and after.exceptAll(rebuilt).count() == 0
