@@ -192,3 +192,21 @@ def test_topic_to_mart_as_streams_equals_batch(spark, sf_small):
     expected = marts.mart_aggregate(batch_refined)
     assert sorted(spark_rows(mart)[1], key=repr) == sorted(spark_rows(expected)[1], key=repr)
     assert mart.count() > 0
+
+
+def test_change_table_compaction_keeps_rows_and_feed(spark, sf_small):
+    work = fresh(spark, "ctcompact")
+    schema = topics.event_value_schema(spark, sf_small)
+    raw = ingest.raw_transaction_table(spark, f"{work}/raw")
+    log = spark.read.schema(LOG_SCHEMA).parquet(os.path.join(sf_small, "event_log.parquet"))
+    rows = ingest.raw_rows(ingest.classify_events(log.dropDuplicates(["topic", "partition", "offset"]), schema))
+    for part in range(3):
+        raw.commit(rows.where(F.col("partition") % 3 == part))
+    before_feed = raw.changes().count()
+    before = raw.current()
+    assert raw.compact() == 2
+    after = raw.current()
+    assert after.exceptAll(before).count() == 0 and before.exceptAll(after).count() == 0
+    assert raw.changes().count() == before_feed
+    raw.commit(rows.limit(5))
+    assert raw.current().count() == before.count() + 5
