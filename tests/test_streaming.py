@@ -210,3 +210,20 @@ def test_change_table_compaction_keeps_rows_and_feed(spark, sf_small):
     assert raw.changes().count() == before_feed
     raw.commit(rows.limit(5))
     assert raw.current().count() == before.count() + 5
+
+
+def test_append_sink_refuses_a_batch_with_a_null_key(spark):
+    work = fresh(spark, "notnull")
+    rows = [(None, b"v", "Transaction", 0, i, None, 0) for i in range(3)]
+    spark.createDataFrame(rows, LOG_SCHEMA).write.parquet(f"{work}/log")
+    stream = topic_stream_scan(spark, "Transaction", path=f"{work}/log")
+    query = sinks.start_append(stream, f"{work}/t", f"{work}/c", trigger=sinks.AVAILABLE_NOW, not_null=["key"])
+    with pytest.raises(Exception, match="key"):
+        sinks.run_to_end(query)
+    assert not os.path.exists(os.path.join(local(f"{work}/t"), "_spark_metadata", "0"))
+
+
+def test_not_null_on_a_binary_column_checks_nulls_only(spark):
+    from tidelake.operators.refine import enforce_not_null
+    df = spark.createDataFrame([(b"",), (b"x",)], "key binary")
+    assert enforce_not_null(df, "key").count() == 2

@@ -77,9 +77,10 @@ def enforce_not_null(df: DataFrame, column: str = "clientId") -> DataFrame:
     The check is part of the write's own projection, so the task that meets the
     row raises before its output is committed and nothing of the batch lands.
     """
-    guard = F.when(violates_not_null(column),
-                   F.raise_error(F.lit(f"NOT NULL constraint violated: {column} is null or empty")))
-    return df.withColumn(column, F.coalesce(guard.cast("string"), F.col(column)))
+    dtype = df.schema[column].dataType
+    broken = violates_not_null(column) if isinstance(dtype, T.StringType) else F.col(column).isNull()
+    guard = F.when(broken, F.raise_error(F.lit(f"NOT NULL constraint violated: {column} is null or empty")))
+    return df.withColumn(column, F.coalesce(guard.cast(dtype), F.col(column)))
 
 
 def flatten_payload(df: DataFrame, data_col: str = "data", schema: T.StructType = PAYMENT_SCHEMA) -> DataFrame:
