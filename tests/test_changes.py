@@ -101,3 +101,17 @@ def test_applying_captured_changes_rebuilds_each_snapshot(spark, data_root, scal
                 .unionByName(captured.where(F.col("_commit_version") == ver)))
         rebuilt = changes.net_rows(feed)
         assert rebuilt.exceptAll(after).count() == 0 and after.exceptAll(rebuilt).count() == 0
+
+
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_current_merchants_equal_the_newest_snapshot(spark, data_root, scale):
+    import os
+    from pyspark.sql import functions as F
+    from tidelake.plans import feeds
+    from tidelake.schemas import MERCHANT_COLUMNS
+    tables = os.path.join(data_root, scale)
+    snaps = spark.read.parquet(os.path.join(tables, "merchant_snapshot.parquet"))
+    newest = snaps.agg(F.max("snapshot_version")).first()[0]
+    expected = snaps.where(F.col("snapshot_version") == newest).select(*MERCHANT_COLUMNS).distinct()
+    got = feeds.current_merchants(spark, tables)
+    assert got.exceptAll(expected).count() == 0 and expected.exceptAll(got).count() == 0

@@ -130,3 +130,13 @@ def conform_cast_failures(spark: SparkSession, tables_dir: str) -> DataFrame:
 def payload_schema_drift(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Payload paths the refined schema does not know, with counts and first commit version."""
     return payload_checks.schema_drift(transaction_feed_to_parse(spark, tables_dir))
+
+
+def current_merchants(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The merchant table now, folded from its captured changes (one row per merchant).
+
+    Applying every captured change in commit order gives the newest snapshot
+    back, so downstream jobs can keep a merchant dimension from changes alone.
+    """
+    captured = changes.change_capture(read_table(spark, tables_dir, MERCHANT_SNAPSHOT), "id", MERCHANT_COLUMNS)
+    return changes.net_rows(captured)
