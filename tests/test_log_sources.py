@@ -53,3 +53,14 @@ def test_stream_reads_new_files_and_latest(spark):
     sinks.run_to_end(sinks.start_append(latest, f"{base}/t2", f"{base}/c2", trigger=sinks.AVAILABLE_NOW))
     assert sinks.read_appended(spark, f"{base}/t1", LOG_SCHEMA).count() == 22
     assert [r.offset for r in sinks.read_appended(spark, f"{base}/t2", LOG_SCHEMA).collect()] == [10]
+
+
+def test_stream_from_per_partition_offsets(spark):
+    base = os.path.join(spark.sparkContext.getCheckpointDir(), f"log-{uuid.uuid4().hex}")
+    sample(spark).write.parquet(f"{base}/log")
+    stream = logsrc.topic_stream_scan(spark, "Transaction", path=f"{base}/log",
+                                      starting_offsets='{"Transaction": {"0": 5}}')
+    sinks.run_to_end(sinks.start_append(stream, f"{base}/t", f"{base}/c", trigger=sinks.AVAILABLE_NOW))
+    rows = sinks.read_appended(spark, f"{base}/t", LOG_SCHEMA).collect()
+    assert sorted((r.partition, r.offset) for r in rows) == \
+        [(0, o) for o in range(5, 10)] + [(1, o) for o in range(10)]

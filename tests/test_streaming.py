@@ -227,3 +227,17 @@ def test_not_null_on_a_binary_column_checks_nulls_only(spark):
     from tidelake.operators.refine import enforce_not_null
     df = spark.createDataFrame([(b"",), (b"x",)], "key binary")
     assert enforce_not_null(df, "key").count() == 2
+
+
+def test_bounded_position_dedupe_on_ingest(spark, sf_small):
+    work = fresh(spark, "bounded-ingest")
+    log = spark.read.schema(LOG_SCHEMA).parquet(os.path.join(sf_small, "event_log.parquet"))
+    log.write.parquet(f"{work}/log")
+    stream = topic_stream_scan(spark, "Transaction", path=f"{work}/log")
+    raw = ingest.raw_transaction_table(spark, f"{work}/raw")
+    quarantine = ingest.quarantine_table(spark, f"{work}/q")
+    schema = topics.event_value_schema(spark, sf_small)
+    sinks.run_to_end(ingest.start_event_ingest(stream, schema, raw, quarantine, f"{work}/c",
+                                               trigger=sinks.AVAILABLE_NOW, dedupe_within="3650 days"))
+    rows = raw.inserted()
+    assert rows.count() == rows.dropDuplicates(["topic", "partition", "offset"]).count() > 0
