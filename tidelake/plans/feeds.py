@@ -84,8 +84,8 @@ def change_feed_scan(spark: SparkSession, tables_dir: str) -> DataFrame:
     return snapshot.unionByName(changes.changes_from(feed, version + 1))
 
 
-def raw_snapshot_as_of_version(spark: SparkSession, tables_dir: str, version: int = 1000) -> DataFrame:
-    """raw.transaction rows as of commit ``version``, rebuilt from its change feed."""
+def raw_snapshot_as_of_version(spark: SparkSession, tables_dir: str, version: int | None = None) -> DataFrame:
+    """raw.transaction rows as of commit ``version`` (the newest when None), rebuilt from its change feed."""
     return changes.net_rows(transaction_feed(spark, tables_dir), version)
 
 

@@ -1,4 +1,4 @@
--- Unused files under the table roots past a 168-hour retention at 2025-04-20 12:00 UTC.
+-- Unused files under the table roots past a 168-hour retention counted back from now.
 WITH latest AS (
   SELECT path, action, row_number() OVER (PARTITION BY path ORDER BY version DESC, action = 'remove' DESC) AS rn
   FROM file_log),
@@ -15,5 +15,5 @@ SELECT l.path, l.table_name, l.size_bytes,
        CASE WHEN a.action IS NULL THEN 'orphan' ELSE 'removed' END AS reason
 FROM listed l LEFT JOIN last_action a ON a.path = l.path LEFT JOIN removed r ON r.path = l.path
 WHERE l.table_name IS NOT NULL
-  AND ((a.action IS NULL AND l.modified_at < TIMESTAMPTZ '2025-04-20 12:00:00+00' - INTERVAL 168 HOUR)
-    OR (a.action = 'remove' AND r.removed_at < TIMESTAMPTZ '2025-04-20 12:00:00+00' - INTERVAL 168 HOUR))
+  AND ((a.action IS NULL AND l.modified_at < now() - INTERVAL 168 HOUR)
+    OR (a.action = 'remove' AND r.removed_at < now() - INTERVAL 168 HOUR))
