@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tidelake.llm import exact_copies
+from tidelake.llm import exact_copies, ngram_join
 
 
 def _documents(spark: SparkSession, folder: str) -> DataFrame:
@@ -18,3 +18,8 @@ def _documents(spark: SparkSession, folder: str) -> DataFrame:
 def document_copies(spark: SparkSession, folder: str) -> DataFrame:
     """Which copy of each text stays, comparing texts without white space."""
     return exact_copies.exact_copies(_documents(spark, folder))
+
+
+def near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
+    """Classes of documents that share 85% of their four-word shingles."""
+    return ngram_join.similar_documents(_documents(spark, folder), words_per_shingle=4, percent=85)
