@@ -19,7 +19,7 @@ The search is exact and works in four steps.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from heapq import merge
 from itertools import groupby
 
@@ -155,21 +155,26 @@ class InvertedLists:
 
     def __init__(self, sets: dict[int, np.ndarray]):
         self.sets = sets
-        self.lists: dict[int, list[int]] = {}
-        for position in sorted(sets):
-            for shingle in sets[position].tolist():
-                self.lists.setdefault(shingle, []).append(position)
-
-    def search(self, query: np.ndarray, percent: int, skip) -> Iterator[int]:
+        shingles = np.concatenate(list(sets.values()))
+        positions = np.repeat(np.array(list(sets)), [len(s) for s in sets.values()])
+        order = np.argsort(shingles, kind="stable")
+        self.positions = positions[order]   # the lists one after another, each ascending
+        self.shingles, self.starts, self.lengths = np.unique(
+            shingles[order], return_index=True, return_counts=True)
+
+    def search(self, query: np.ndarray, percent: int, skip: Callable[[int], bool]) -> Iterator[int]:
         """Positions of similar sets; ``skip(position)`` leaves out those already decided."""
         required = -(-len(query) * percent // 100)   # the overlap that any similar set has at least
-        present = [(len(found), shingle) for shingle in query.tolist() if (found := self.lists.get(shingle))]
+        at = np.searchsorted(self.shingles, query)
+        at[at == len(self.shingles)] = 0
+        present = at[self.shingles[at] == query]
         if len(present) < required:
             return
-        present.sort()
+        present = present[np.argsort(self.lengths[present], kind="stable")]
         short = len(present) - required + 1   # a similar set is in one of these lists at least
-        long = np.sort(np.array([shingle for _, shingle in present[short:]], np.uint64))
-        for position, hits in groupby(merge(*(self.lists[shingle] for _, shingle in present[:short]))):
+        long = np.sort(self.shingles[present[short:]])
+        lists = (self.positions[self.starts[k]:self.starts[k] + self.lengths[k]].tolist() for k in present[:short])
+        for position, hits in groupby(merge(*lists)):
             if skip(position):
                 continue
             overlap = sum(1 for _ in hits) + _common(long, self.sets[position])
@@ -198,6 +203,8 @@ def _link(sets: list[np.ndarray], indexed: np.ndarray, parent: np.ndarray, perce
             i = parent[i]
         return i
 
+    if not len(indexed):
+        return
     lists = InvertedLists({int(i): sets[i] for i in indexed})
     for i, query in enumerate(sets):
         for j in lists.search(query, percent, lambda j, i=i: root(i) == root(j)):
