@@ -6,9 +6,20 @@ Each function takes a session and the folder that holds the tables ``documents``
 
 from __future__ import annotations
 
+import os
+from pathlib import Path
+
 from pyspark.sql import DataFrame, SparkSession
 
-from tidelake.llm import exact_copies, ngram_join
+from tidelake.llm import (
+    exact_copies,
+    line_labels,
+    ngram_join,
+    packing,
+    quality_model,
+    secret_scan,
+    sentencepiece_codec,
+)
 
 
 def _documents(spark: SparkSession, folder: str) -> DataFrame:
@@ -23,3 +34,29 @@ def document_copies(spark: SparkSession, folder: str) -> DataFrame:
 def near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
     """Classes of documents that share 85% of their four-word shingles."""
     return ngram_join.similar_documents(_documents(spark, folder), words_per_shingle=4, percent=85)
+
+
+def line_quality(spark: SparkSession, folder: str) -> DataFrame:
+    """Counts of each text and whether its content lines keep it."""
+    return line_labels.judge_lines(_documents(spark, folder))
+
+
+def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """A quality score for each text, learnt from the labelled ones."""
+    return quality_model.score_quality(_documents(spark, folder), spark.read.parquet(f"{folder}/labels.parquet"))
+
+
+def secrets(spark: SparkSession, folder: str) -> DataFrame:
+    """Keys, tokens and passwords in each text."""
+    return secret_scan.find_secrets(_documents(spark, folder))
+
+
+def token_ids(spark: SparkSession, folder: str) -> DataFrame:
+    """The SentencePiece ids of each text, with the model named by ``TOKENIZER_DIR``."""
+    model = Path(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model").read_bytes()
+    return sentencepiece_codec.encode_documents(_documents(spark, folder), model)
+
+
+def packed_batches(spark: SparkSession, folder: str) -> DataFrame:
+    """The length bucket and padded batch of each text, by its number of words."""
+    return packing.pack(_documents(spark, folder), packing.word_count("text"))

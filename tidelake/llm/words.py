@@ -82,6 +82,24 @@ class Words:
         return slice(self.offsets[text], self.offsets[text + 1])
 
 
+def segment_hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray,
+                   values: np.ndarray = _VALUES) -> np.ndarray:
+    """Hash of the bytes of each segment; segments are in order and do not overlap."""
+    hashes = np.empty(len(starts), np.uint64)
+    cuts = np.unique(np.append(np.searchsorted(starts, np.arange(0, len(data), _PIECE)), len(starts)))
+    for low, high in zip(cuts[:-1], cuts[1:], strict=True):
+        begin, end = starts[low], ends[high - 1]
+        if begin == end:
+            hashes[low:high] = 0
+            continue
+        sums = np.zeros(end - begin + 1, np.uint64)
+        np.cumsum(values[data[begin:end]] * _powers_up_to(_BASE, end - begin), out=sums[1:])
+        at = np.minimum(starts[low:high] - begin, end - begin - 1)
+        hashes[low:high] = (sums[ends[low:high] - begin] - sums[starts[low:high] - begin]) * _powers_up_to(
+            _INVERSE, end - begin)[at]
+    return mix(hashes)
+
+
 def split_words(texts: pa.Array, lower: bool = False) -> Words:
     """Split and hash the words of a batch of texts; ``lower`` hashes A-Z like a-z."""
     data, text_starts = text_bytes(texts)
@@ -98,16 +116,8 @@ def split_words(texts: pa.Array, lower: bool = False) -> Words:
     last[:-1] &= ~joined
     starts, ends = np.flatnonzero(first), np.flatnonzero(last) + 1
 
-    values = _LOWER_VALUES if lower else _VALUES
-    hashes = np.empty(len(starts), np.uint64)
-    cuts = np.unique(np.append(np.searchsorted(starts, np.arange(0, len(data), _PIECE)), len(starts)))
-    for low, high in zip(cuts[:-1], cuts[1:], strict=True):
-        begin, end = starts[low], ends[high - 1]
-        sums = np.zeros(end - begin + 1, np.uint64)
-        np.cumsum(values[data[begin:end]] * _powers_up_to(_BASE, end - begin), out=sums[1:])
-        at = starts[low:high] - begin
-        hashes[low:high] = (sums[ends[low:high] - begin] - sums[at]) * _powers_up_to(_INVERSE, end - begin)[at]
-    return Words(data, starts, ends, mix(hashes), np.searchsorted(starts, text_starts))
+    hashes = segment_hashes(data, starts, ends, _LOWER_VALUES if lower else _VALUES)
+    return Words(data, starts, ends, hashes, np.searchsorted(starts, text_starts))
 
 
 def window_hashes(hashes: np.ndarray, size: int) -> np.ndarray:
