@@ -16,9 +16,11 @@ from tidelake.llm import (
     line_labels,
     ngram_join,
     packing,
+    personal_data,
     quality_model,
     secret_scan,
     sentencepiece_codec,
+    warc,
 )
 
 
@@ -60,3 +62,13 @@ def token_ids(spark: SparkSession, folder: str) -> DataFrame:
 def packed_batches(spark: SparkSession, folder: str) -> DataFrame:
     """The length bucket and padded batch of each text, by its number of words."""
     return packing.pack(_documents(spark, folder), packing.word_count("text"))
+
+
+def archived_pages(spark: SparkSession, folder: str) -> DataFrame:
+    """All pages written to WARC archives and read back through the capture index."""
+    return warc.archive_and_read_back(spark.read.parquet(f"{folder}/pages.parquet"))
+
+
+def personal_data_spans(spark: SparkSession, folder: str) -> DataFrame:
+    """Mail and IP addresses, card and phone numbers in each text."""
+    return personal_data.find_personal_data(_documents(spark, folder))
