@@ -175,6 +175,15 @@ def fit_line_model(lines: Lines, labels: np.ndarray, rounds: int = 300, rate: fl
     return LineModel(tuple(features.round(3).tolist()), tuple(map(tuple, moves.round(3).tolist())))
 
 
+def _verdicts(lines: Lines, model: LineModel, min_words: int, max_repeat_percent: int,
+              min_content_share: float) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """For each text: whether it fails before labelling, whether it is kept, its share of content words."""
+    content = np.append(0, np.cumsum(lines.line_words * (decode_labels(lines, model) == CONTENT)))
+    share = (content[lines.offsets[1:]] - content[lines.offsets[:-1]]) / np.maximum(lines.n_words, 1)
+    failed = (lines.n_words < min_words) | (100 * lines.n_repeat_words > max_repeat_percent * lines.n_words)
+    return failed, ~failed & (share >= min_content_share), share
+
+
 def judge_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", model: LineModel = DEFAULT_MODEL,
                 min_words: int = 50, max_repeat_percent: int = 50, min_content_share: float = 0.5) -> DataFrame:
     """One row per document with its counts and whether it is kept.
@@ -189,18 +198,11 @@ def judge_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
 
     def judge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            if not batch.num_rows:
-                continue
             lines = describe_lines(batch["text"])
-            content = np.append(0, np.cumsum(lines.line_words * (decode_labels(lines, model) == CONTENT)))
-            content_words = content[lines.offsets[1:]] - content[lines.offsets[:-1]]
-            failed = (lines.n_words < min_words) | (
-                100 * lines.n_repeat_words > max_repeat_percent * lines.n_words)
-            share = content_words / np.maximum(lines.n_words, 1)
             yield pa.RecordBatch.from_arrays(
                 [batch["id"], *(pa.array(c) for c in (
                     lines.n_words, lines.word_chars, lines.n_symbols, lines.n_dup_lines, lines.n_repeat_words,
-                    failed, ~failed & (share >= min_content_share), share))],
+                    *_verdicts(lines, model, min_words, max_repeat_percent, min_content_share)))],
                 ["id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed",
                  "kept", "content_share"])
 
@@ -208,3 +210,15 @@ def judge_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
         judge, f"id {id_type}, n_words long, word_chars long, n_symbols long, n_dup_lines long, "
                "n_repeat_words long, base_failed boolean, kept boolean, content_share double")
     return judged.withColumnRenamed("id", id_col)
+
+
+def keep_content(docs: DataFrame, text_col: str = "text", model: LineModel = DEFAULT_MODEL, min_words: int = 50,
+                 max_repeat_percent: int = 50, min_content_share: float = 0.5) -> DataFrame:
+    """The documents that ``judge_lines`` keeps, with all their columns and without a shuffle."""
+    def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            lines = describe_lines(batch[text_col])
+            kept = _verdicts(lines, model, min_words, max_repeat_percent, min_content_share)[1]
+            yield batch.filter(pa.array(kept))
+
+    return docs.mapInArrow(keep, docs.schema)

@@ -10,6 +10,7 @@ import os
 from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tidelake.llm import (
     exact_copies,
@@ -18,6 +19,7 @@ from tidelake.llm import (
     packing,
     personal_data,
     quality_model,
+    repeated_passages,
     secret_scan,
     sentencepiece_codec,
     warc,
@@ -72,3 +74,9 @@ def archived_pages(spark: SparkSession, folder: str) -> DataFrame:
 def personal_data_spans(spark: SparkSession, folder: str) -> DataFrame:
     """Mail and IP addresses, card and phone numbers in each text."""
     return personal_data.find_personal_data(_documents(spark, folder))
+
+
+def texts_without_repeats(spark: SparkSession, folder: str) -> DataFrame:
+    """Each text less the 50-word runs that an earlier document has: word counts and a digest of what is left."""
+    cut = repeated_passages.remove_repeated_passages(_documents(spark, folder))
+    return cut.select("doc_id", "n_words", "n_removed", F.sha2(F.col("kept_text").cast("binary"), 256).alias("kept_sha256"))
