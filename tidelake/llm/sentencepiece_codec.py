@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from tokenizers import Regex, Tokenizer, decoders, models, normalizers, pre_tokenizers
 
 SPACE = "▁"
-MAX_KNOWN_WORDS = 500_000                    # words remembered by a process at a time
+MAX_KNOWN_WORDS = 200_000                    # words remembered by a process at a time
 UNIGRAM, BPE = 1, 2                          # model types of the file format
 NORMAL, UNKNOWN, USER_DEFINED, BYTE = 1, 2, 4, 6   # piece types of the file format
 
