@@ -64,3 +64,22 @@ def test_stream_from_per_partition_offsets(spark):
     rows = sinks.read_appended(spark, f"{base}/t", LOG_SCHEMA).collect()
     assert sorted((r.partition, r.offset) for r in rows) == \
         [(0, o) for o in range(5, 10)] + [(1, o) for o in range(10)]
+
+
+def test_latest_start_survives_a_restart(spark):
+    base = f"{spark.sparkContext.getCheckpointDir()}/latest-restart"
+
+    def write(offsets: range) -> None:   # made-up messages
+        spark.createDataFrame([(None, None, "Transaction", 0, o, None, 0) for o in offsets], LOG_SCHEMA).write.mode(
+            "append").parquet(f"{base}/log")
+
+    def run() -> int:
+        stream = logsrc.topic_stream_scan(spark, "Transaction", path=f"{base}/log", starting_offsets="latest",
+                                          checkpoint=f"{base}/c")
+        sinks.run_to_end(sinks.start_append(stream, f"{base}/t", f"{base}/c", trigger=sinks.AVAILABLE_NOW))
+        return sinks.read_appended(spark, f"{base}/t", LOG_SCHEMA).count()
+
+    write(range(3))
+    assert run() == 0
+    write(range(3, 6))
+    assert run() == 3

@@ -13,7 +13,6 @@ CAMEL = [("client_id", "ClientId"), ("last4digits", "Last4Digits"), ("clientId",
 
 @pytest.mark.parametrize("name,expected", SNAKE)
 def test_camel_to_snake(spark, name, expected):
-    assert names.camel_to_snake(name) == expected
     got = spark.createDataFrame([(name,)], "n string").select(names.camel_to_snake_col("n")).first()[0]
     assert got == expected
 

@@ -14,6 +14,7 @@ from tidelake.plans import ingest, streams, topics
 from tidelake.schemas import LOG_SCHEMA
 from tidelake.sources.log import topic_stream_scan
 from tidelake.streaming import sinks
+from tidelake.streaming.changetable import ChangeTable
 
 
 def local(path: str) -> str:
@@ -134,18 +135,6 @@ def test_complete_sink_holds_only_the_latest_result(spark, sf_mid):
     assert sorted(spark_rows(table)[1], key=repr) == sorted(spark_rows(expected)[1], key=repr)
 
 
-def test_bounded_dedupe_matches_exact_on_prompt_replays(spark, sf_mid):
-    work = fresh(spark, "bounded")
-    split_feed(spark, os.path.join(sf_mid, "refined_feed.parquet"), f"{work}/feed", 2)
-    stream = streams.refined_feed_stream(spark, f"{work}/feed", max_files_per_trigger=1)
-    sinks.run_to_end(streams.start_client_daily_mart(stream, f"{work}/mart", f"{work}/c",
-                                                     trigger=sinks.AVAILABLE_NOW, dedupe_within="3650 days"))
-    schema = spark.createDataFrame([], "clientId string, transaction_date date, payments bigint, amount double").schema
-    mart = sinks.read_latest_version(spark, f"{work}/mart", schema)
-    expected = marts.mart_aggregate(spark.read.parquet(os.path.join(sf_mid, "refined_feed.parquet")))
-    assert sorted(spark_rows(mart)[1], key=repr) == sorted(spark_rows(expected)[1], key=repr)
-
-
 def test_append_to_named_table_uses_its_partitioning(spark, sf_small):
     work = fresh(spark, "named")
     name = f"appended_{uuid.uuid4().hex[:8]}"
@@ -229,15 +218,49 @@ def test_not_null_on_a_binary_column_checks_nulls_only(spark):
     assert enforce_not_null(df, "key").count() == 2
 
 
-def test_bounded_position_dedupe_on_ingest(spark, sf_small):
-    work = fresh(spark, "bounded-ingest")
+def test_late_and_repeated_positions_land_once(spark, sf_small):
+    """Rows made up from the log: a copy of the first file, and one row far older than the others."""
+    work = fresh(spark, "late-ingest")
     log = spark.read.schema(LOG_SCHEMA).parquet(os.path.join(sf_small, "event_log.parquet"))
-    log.write.parquet(f"{work}/log")
-    stream = topic_stream_scan(spark, "Transaction", path=f"{work}/log")
+    schema = topics.event_value_schema(spark, sf_small)
     raw = ingest.raw_transaction_table(spark, f"{work}/raw")
     quarantine = ingest.quarantine_table(spark, f"{work}/q")
-    schema = topics.event_value_schema(spark, sf_small)
-    sinks.run_to_end(ingest.start_event_ingest(stream, schema, raw, quarantine, f"{work}/c",
-                                               trigger=sinks.AVAILABLE_NOW, dedupe_within="3650 days"))
-    rows = raw.inserted()
-    assert rows.count() == rows.dropDuplicates(["topic", "partition", "offset"]).count() > 0
+
+    def run() -> int:
+        stream = topic_stream_scan(spark, "Transaction", path=f"{work}/log")
+        sinks.run_to_end(ingest.start_event_ingest(stream, schema, raw, quarantine, f"{work}/c",
+                                                   trigger=sinks.AVAILABLE_NOW))
+        rows = raw.inserted()
+        assert rows.count() == rows.dropDuplicates(["topic", "partition", "offset"]).count()
+        return rows.count()
+
+    log.write.parquet(f"{work}/log")
+    first = run()
+    good = raw.inserted().orderBy("partition", "offset").first()
+    late = (log.where((F.col("partition") == good["partition"]) & (F.col("offset") == good["offset"])).limit(1)
+            .withColumn("offset", F.lit(10**9).cast("bigint"))
+            .withColumn("timestamp", F.col("timestamp") - F.expr("interval 400 days")))
+    log.unionByName(late).write.mode("append").parquet(f"{work}/log")
+    assert run() == first + 1
+
+
+def test_a_commit_and_its_batch_number_appear_together(spark):
+    work = fresh(spark, "once")
+    schema = spark.createDataFrame([], "id int").schema
+    table, other = (ChangeTable(spark, f"{work}/t", schema) for _ in range(2))
+    rows = spark.createDataFrame([(1,), (2,), (3,)], schema)
+    assert table.commit_batch(rows, "stream", 0) == 0
+    assert other.commit(rows) == 1                      # a backfill beside the stream
+    assert table.commit_batch(rows, "stream", 0) is None   # replayed after a stop
+    assert table.changes().count() == 6
+
+
+def test_a_taken_version_is_left_alone(spark):
+    work = fresh(spark, "race")
+    schema = spark.createDataFrame([], "id int").schema
+    table = ChangeTable(spark, f"{work}/t", schema)
+    rows = spark.createDataFrame([(1,)], schema)
+    table.commit(rows)
+    table.newest_version = lambda: None                 # a writer that looked before that commit
+    assert table.commit(rows) == 1
+    assert ChangeTable(spark, f"{work}/t", schema).changes().count() == 2

@@ -10,6 +10,7 @@ lower-cased) and join (``last4digits`` gives ``Last4Digits``).
 from __future__ import annotations
 
 import re
+from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -38,11 +39,6 @@ def snake_to_camel_col(name: Column | str) -> Column:
     return F.array_join(F.transform(F.split(name, "_"), title), "")
 
 
-def camel_to_snake(name: str) -> str:
-    """The same rule for a single name (column names are metadata, renamed on the driver)."""
-    return "".join("_" + ch.lower() if ch.isupper() else ch for ch in name).lstrip("_")
-
-
 def snake_to_camel(name: str) -> str:
     def title(part: str) -> str:
         return "".join(run[0].upper() + run[1:].lower() if run[0].isalpha() else run
@@ -51,11 +47,11 @@ def snake_to_camel(name: str) -> str:
     return "".join(title(part) for part in name.split("_"))
 
 
-def rename_columns(df: DataFrame, convert=camel_to_snake) -> DataFrame:
+def rename_columns(df: DataFrame, convert: Callable[[Column], Column] = camel_to_snake_col) -> DataFrame:
     """Rename every column with ``convert``; names that become equal raise."""
-    new_names = [convert(c) for c in df.columns]
+    new_names = df.sparkSession.range(1).select(F.array(*(convert(F.lit(c)) for c in df.columns))).first()[0]
     seen: dict[str, str] = {}
-    for old, new in zip(df.columns, new_names):
+    for old, new in zip(df.columns, new_names, strict=True):
         if new in seen:
             raise ValueError(f"columns {seen[new]!r} and {old!r} would both be named {new!r}")
         seen[new] = old

@@ -12,7 +12,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tidelake.operators.refine import utc_date
-from tidelake.operators.sizing import broadcast_if_small
 from tidelake.schemas import (DELETE, INSERT, POSTIMAGE, PREIMAGE, REFINED_CHANGE_KEY,
                               REFINED_POSITION)
 
@@ -75,12 +74,12 @@ def mart_aggregate(refined: DataFrame, keys: list[str] | None = None,
 
 
 def mart_join(changes: DataFrame, dimension: DataFrame, on: list[tuple[str, str]],
-              how: str = "left", broadcast_limit_rows: int | None = None) -> DataFrame:
+              how: str = "left") -> DataFrame:
     """Enrich change rows with dimension attributes by equality of key columns.
 
     ``how`` is 'inner' or 'left'. The dimension (current clients, one row per
-    key) is broadcast only when a row-count bound below ``broadcast_limit_rows``
-    is proven; otherwise the planner's size estimate decides (sort-merge at scale).
+    key) is not counted first: adaptive execution sees its real size and broadcasts
+    it or splits skewed keys.
     """
     if how not in ("inner", "left"):
         raise ValueError("how must be 'inner' or 'left'")
@@ -88,8 +87,6 @@ def mart_join(changes: DataFrame, dimension: DataFrame, on: list[tuple[str, str]
     for left_col, right_col in on:
         term = changes[left_col] == dimension[right_col]
         condition = term if condition is None else condition & term
-    if broadcast_limit_rows is not None:
-        dimension = broadcast_if_small(dimension, broadcast_limit_rows)
     return changes.join(dimension, condition, how)
 
 

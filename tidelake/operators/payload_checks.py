@@ -55,7 +55,7 @@ def known_paths(schema: T.StructType = PAYMENT_SCHEMA) -> list[str]:
 
 
 def schema_drift(feed: DataFrame, data_col: str = "data", version_col: str = "_commit_version",
-                 schema: T.StructType = PAYMENT_SCHEMA, max_depth: int = 64) -> DataFrame:
+                 schema: T.StructType = PAYMENT_SCHEMA) -> DataFrame:
     """Object-member paths the schema does not know, with row counts and first version.
 
     Documents are parsed once into variants and walked level by level: each
@@ -73,7 +73,7 @@ def schema_drift(feed: DataFrame, data_col: str = "data", version_col: str = "_c
         F.lit("").alias("_path"), "_node", "_version")
     held = []
     found = []
-    for _ in range(max_depth):
+    while True:
         members = frontier.select(
             "_path", "_version",
             F.explode(F.col("_node").cast("map<string,variant>")).alias("_name", "_child"))

@@ -9,6 +9,7 @@ processing-time trigger.
 
 from __future__ import annotations
 
+import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -36,47 +37,38 @@ def refined_feed_stream(spark: SparkSession, path: str, max_files_per_trigger: i
     return reader.parquet(stream_source_path(spark, path))
 
 
-def distinct_changes_stream(changes: DataFrame, within: str | None = None) -> DataFrame:
-    """Distinct refined changes of a stream (or batch).
+def distinct_changes_stream(changes: DataFrame) -> DataFrame:
+    """Distinct refined changes of a stream (or batch), however late a repeat arrives.
 
-    Without ``within`` every change identity seen stays in the state store
-    (exact). With ``within`` (such as "2 days") a replayed change is caught when
-    it arrives within that much commit time of the first copy, and the state is
-    bounded by the watermark on ``_commit_timestamp``.
+    A stream keeps the identity of every change seen in its state store.
     """
-    if within is None or not changes.isStreaming:
-        return changes.dropDuplicates(REFINED_CHANGE_KEY)
-    return (changes.withWatermark("_commit_timestamp", within)
-            .dropDuplicatesWithinWatermark(REFINED_CHANGE_KEY))
+    return changes.dropDuplicates(REFINED_CHANGE_KEY)
 
 
-def weighted_daily(changes: DataFrame, keys: list[str], amount_col: str,
-                   dedupe_within: str | None = None) -> DataFrame:
+def weighted_daily(changes: DataFrame, keys: list[str], amount_col: str) -> DataFrame:
     """Distinct changes, weighted and summed per key (a streaming aggregation when streaming)."""
-    distinct = distinct_changes_stream(changes, dedupe_within)
+    distinct = distinct_changes_stream(changes)
     summed = marts.sum_weighted(marts.weighted_measures(distinct, amount_col), keys)
     return marts.finish_amount(summed)
 
 
 def start_client_daily_mart(refined_stream: DataFrame, mart_path: str, checkpoint: str, *,
-                            trigger: str | None = sinks.DEFAULT_TRIGGER,
-                            dedupe_within: str | None = None) -> StreamingQuery:
+                            trigger: str | None = sinks.DEFAULT_TRIGGER) -> StreamingQuery:
     """Keep payments and amount per client per day current in the curated table.
 
     A streaming aggregation holds the running sums in the checkpointed state
     store; each trigger upserts the groups it changed and removes groups whose
     count reached 0.
     """
-    result = weighted_daily(refined_stream, DAILY_KEYS, "transaction_homeAmount", dedupe_within)
+    result = weighted_daily(refined_stream, DAILY_KEYS, "transaction_homeAmount")
     return sinks.start_update(result, mart_path, checkpoint, DAILY_KEYS, trigger=trigger,
                               keep=F.col("payments") != 0)
 
 
 def start_merchant_daily_mart(refined_stream: DataFrame, mart_path: str, checkpoint: str, *,
-                              trigger: str | None = sinks.DEFAULT_TRIGGER,
-                              dedupe_within: str | None = None) -> StreamingQuery:
+                              trigger: str | None = sinks.DEFAULT_TRIGGER) -> StreamingQuery:
     """Rewrite payments and merchant-currency amount per merchant, day and currency on each trigger."""
-    result = weighted_daily(refined_stream, MERCHANT_KEYS, "transaction_merchantAmount", dedupe_within)
+    result = weighted_daily(refined_stream, MERCHANT_KEYS, "transaction_merchantAmount")
     return sinks.start_complete(result, mart_path, checkpoint, trigger=trigger, keep=F.col("payments") != 0)
 
 
@@ -95,8 +87,7 @@ def merge_deltas(current: DataFrame, deltas: DataFrame, keys: list[str]) -> Data
 
 def start_incremental_mart(refined_stream: DataFrame, mart_path: str, checkpoint: str, *,
                            keys: list[str] | None = None, amount_col: str = "transaction_homeAmount",
-                           trigger: str | None = sinks.DEFAULT_TRIGGER,
-                           dedupe_within: str | None = None) -> StreamingQuery:
+                           trigger: str | None = sinks.DEFAULT_TRIGGER) -> StreamingQuery:
     """Apply each micro-batch's weighted sums to the mart table.
 
     Changes repeated across batches are dropped by streaming de-duplication;
@@ -105,7 +96,7 @@ def start_incremental_mart(refined_stream: DataFrame, mart_path: str, checkpoint
     finds its version and applies nothing twice.
     """
     keys = keys or DAILY_KEYS
-    distinct = distinct_changes_stream(refined_stream, dedupe_within)
+    distinct = distinct_changes_stream(refined_stream)
     spark = refined_stream.sparkSession
     key_types = {f.name: f.dataType for f in refined_stream.schema.fields}
     mart_schema = spark.createDataFrame([], ", ".join(
@@ -212,10 +203,13 @@ def checkpointed_microbatch(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def stream_append_sink(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The event log appended to a table by a checkpointed stream."""
+    """The event log appended by a checkpointed stream to a named table, partitioned as the topic is."""
     work = new_work_dir(spark, "stream_append_sink")
     stream = open_topic_stream(spark, topics.EVENT_TOPIC, path=table_path(tables_dir, topics.EVENT_LOG))
-    return _log_to_table(spark, stream, work, restarts=0)
+    sinks.run_to_end(sinks.start_append_table(
+        stream, f"appended_events_{uuid.uuid4().hex[:12]}", f"{work}/_checkpoints/q", partition_by=["partition"],
+        location=f"{work}/table", trigger=sinks.AVAILABLE_NOW))
+    return sinks.read_appended(spark, f"{work}/table", LOG_SCHEMA)
 
 
 def topic_stream_scan(spark: SparkSession, tables_dir: str, topic: str = topics.EVENT_TOPIC,

@@ -20,10 +20,12 @@ import json
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tidelake import fs
 from tidelake.schemas import LOG_SCHEMA
 from tidelake.sources.files import stream_source_path
 
 EARLIEST, LATEST = -2, -1
+_START_FILE = "_latest_offsets.json"
 
 
 def parse_offsets(spec: str | dict | None, topic: str, default: int) -> tuple[int, dict[int, int]]:
@@ -115,7 +117,7 @@ def read_topic_batch(spark: SparkSession, topic: str, starting_offsets: str | di
 
 
 def topic_stream_scan(spark: SparkSession, topic: str, *, path: str | None = None,
-                      starting_offsets: str | dict = "earliest",
+                      starting_offsets: str | dict = "earliest", checkpoint: str | None = None,
                       options: dict[str, str] | None = None) -> DataFrame:
     """An unbounded read of ``topic``, from 'earliest' by default.
 
@@ -123,7 +125,8 @@ def topic_stream_scan(spark: SparkSession, topic: str, *, path: str | None = Non
     picked up on later triggers). Without it the Kafka source is used with the
     caller's connection ``options``. With 'latest', rows present when the stream
     is defined are skipped: the newest offset per partition is looked up once
-    (one small aggregate, one row per partition).
+    (one small aggregate, one row per partition). Give the query's ``checkpoint`` too: the
+    start is then kept beside it, and a restarted stream reads what arrived while it was stopped.
     """
     options = dict(options or {})
     if path is None:
@@ -142,9 +145,15 @@ def topic_stream_scan(spark: SparkSession, topic: str, *, path: str | None = Non
     uses_latest = default == LATEST or LATEST in per_partition.values()
     latest_col = None
     if uses_latest:
-        newest = (read_archived_log(spark, path).where(F.col("topic") == topic)
-                  .groupBy("partition").agg(F.max("offset").alias("o")).collect())
-        mapping = {row["partition"]: row["o"] for row in newest}
+        saved = fs.read_text(spark, f"{checkpoint}/{_START_FILE}") if checkpoint else None
+        if saved:
+            mapping = {int(partition): offset for partition, offset in json.loads(saved).items()}
+        else:
+            newest = (read_archived_log(spark, path).where(F.col("topic") == topic)
+                      .groupBy("partition").agg(F.max("offset").alias("o")).collect())
+            mapping = {row["partition"]: row["o"] for row in newest}
+            if checkpoint:
+                fs.write_text(spark, f"{checkpoint}/{_START_FILE}", json.dumps(mapping))
         latest_col = F.lit(-1).cast("bigint")
         for partition, offset in sorted(mapping.items()):
             latest_col = F.when(F.col("partition") == partition, F.lit(offset)).otherwise(latest_col)

@@ -10,12 +10,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tidelake.operators.sizing import has_at_most
-
-# The registry is metadata: it holds schemas, not messages. Lookups that bring
-# schemas to the driver check this bound first.
-MAX_REGISTRY_ROWS = 100_000
-
 
 def latest_topic_schema(registry: DataFrame) -> DataFrame:
     """One row per subject: the row with its highest version, columns unchanged."""
@@ -39,7 +33,5 @@ def latest_value_schema(registry: DataFrame, topic: str) -> str:
 
 def schemas_by_id(registry: DataFrame) -> dict[int, str]:
     """Every registered schema by id, for decoding messages by their header id."""
-    if not has_at_most(registry, MAX_REGISTRY_ROWS):
-        raise ValueError(f"schema registry has more than {MAX_REGISTRY_ROWS} rows")
     return {row["schema_id"]: row["schema"]
             for row in registry.select("schema_id", "schema").distinct().collect()}
