@@ -11,17 +11,15 @@ The search is exact and works in four steps.
 3. At each hub a T-occurrence search (DivideSkip) runs over inverted lists of
    shingles: short lists are merged to find candidates, long ones are only probed by
    binary search, and members that reach the required overlap are linked. The hub
-   itself is searched for first, which links most members; only those it leaves out
-   are indexed and searched for by the others. The members of a busy hub are dealt
-   over several tasks, and those it left out visit all of them.
+   itself is searched for first, which links most members; after that only members
+   of other classes are. The members of a busy hub are dealt over several tasks, and
+   those it is not linked with visit all of them.
 4. Links become classes by spreading the smallest id along them.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
-from heapq import merge
-from itertools import groupby
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -33,6 +31,7 @@ from tidelake.llm.stored import stored, without_ids
 from tidelake.llm.words import Words, mix, split_words, window_hashes
 
 SHINGLES_PER_TASK = 2_000_000  # of the members of one hub that are searched together (16 MB)
+ROWS_PER_PROBE = 4000          # list entries that are merged in the time of probing for one candidate
 HUB, MEMBER, VISITOR = 0, 1, 2  # roles of a document at a hub, in sort order
 
 
@@ -151,35 +150,40 @@ def _routes(docs: DataFrame, words_per_shingle: int, percent: int) -> DataFrame:
 
 
 class InvertedLists:
-    """Members by shingle, searched for sets that overlap enough (DivideSkip)."""
+    """Sets by shingle, searched for those that overlap enough with one of them (DivideSkip)."""
 
-    def __init__(self, sets: dict[int, np.ndarray]):
+    def __init__(self, sets: list[np.ndarray]):
         self.sets = sets
-        shingles = np.concatenate(list(sets.values()))
-        positions = np.repeat(np.array(list(sets)), [len(s) for s in sets.values()])
+        shingles = np.concatenate(sets)
+        self.sizes = np.array([len(s) for s in sets])
+        positions = np.repeat(np.arange(len(sets)), self.sizes)
         order = np.argsort(shingles, kind="stable")
         self.positions = positions[order]   # the lists one after another, each ascending
         self.shingles, self.starts, self.lengths = np.unique(
             shingles[order], return_index=True, return_counts=True)
 
-    def search(self, query: np.ndarray, percent: int, skip: Callable[[int], bool]) -> Iterator[int]:
-        """Positions of similar sets; ``skip(position)`` leaves out those already decided."""
-        required = -(-len(query) * percent // 100)   # the overlap that any similar set has at least
-        at = np.searchsorted(self.shingles, query)
-        at[at == len(self.shingles)] = 0
-        present = at[self.shingles[at] == query]
-        if len(present) < required:
-            return
-        present = present[np.argsort(self.lengths[present], kind="stable")]
-        short = len(present) - required + 1   # a similar set is in one of these lists at least
-        long = np.sort(self.shingles[present[short:]])
-        lists = (self.positions[self.starts[k]:self.starts[k] + self.lengths[k]].tolist() for k in present[:short])
-        for position, hits in groupby(merge(*lists)):
-            if skip(position):
-                continue
-            overlap = sum(1 for _ in hits) + _common(long, self.sets[position])
-            if is_similar(overlap, len(query), len(self.sets[position]), percent):
-                yield position
+    def search(self, query: int, percent: int, wanted: np.ndarray) -> Iterator[int]:
+        """Positions of the wanted sets that are similar to the one at position ``query``."""
+        own = self.sets[query]
+        required = -(-len(own) * percent // 100)   # the overlap that any similar set has at least
+        lists = np.searchsorted(self.shingles, own)
+        lists = lists[np.argsort(self.lengths[lists], kind="stable")]
+        short = len(own) - required + 1   # a similar set is in one of these lists at least
+        merged = self._merge(lists[:short])
+        found, overlaps = np.unique(merged[wanted[merged]], return_counts=True)
+        long = lists[short:]
+        if len(found) * ROWS_PER_PROBE < self.lengths[long].sum():
+            probes = np.sort(self.shingles[long])
+            overlaps = overlaps + np.array([_common(probes, self.sets[k]) for k in found.tolist()], np.int64)
+        elif len(found):   # so many candidates that reading the long lists once is quicker
+            overlaps = overlaps + np.bincount(self._merge(long), minlength=len(self.sets))[found]
+        sizes = self.sizes[found]
+        yield from found[100 * overlaps >= percent * (len(own) + sizes - overlaps)].tolist()
+
+    def _merge(self, lists: np.ndarray) -> np.ndarray:
+        return np.concatenate([self.positions[:0], *(
+            self.positions[start:start + length]
+            for start, length in zip(self.starts[lists].tolist(), self.lengths[lists].tolist(), strict=True))])
 
 
 def _common(few: np.ndarray, many: np.ndarray) -> int:
@@ -191,43 +195,28 @@ def _common(few: np.ndarray, many: np.ndarray) -> int:
     return int(np.count_nonzero(many[at] == few))
 
 
-def is_similar(overlap: int, left: int, right: int, percent: int) -> bool:
-    return 100 * overlap >= percent * (left + right - overlap)
-
-
-def _link(sets: list[np.ndarray], indexed: np.ndarray, parent: np.ndarray, percent: int) -> None:
-    """Unite the classes of all sets that are similar to an indexed one."""
-    def root(i: int) -> int:
-        while parent[i] != i:
-            parent[i] = parent[parent[i]]
-            i = parent[i]
-        return i
-
-    if not len(indexed):
-        return
-    lists = InvertedLists({int(i): sets[i] for i in indexed})
-    for i, query in enumerate(sets):
-        for j in lists.search(query, percent, lambda j, i=i: root(i) == root(j)):
-            low, high = sorted((root(i), root(j)))
-            parent[high] = low
-    for i in range(len(sets)):
-        parent[i] = root(i)
-
-
 def link_members(sets: list[np.ndarray], visitors: np.ndarray, percent: int) -> tuple[np.ndarray, np.ndarray]:
     """Classes of similar sets that meet at a hub, the first of the sets.
 
-    Returns each set's class, named by its smallest position, and which sets are unlike
-    the hub. Where visitors come from the hub's other tasks, only they are searched for.
+    Returns each set's class, named by its smallest position, and which sets are in another
+    class than the hub. Where visitors come from the hub's other tasks, only they are searched
+    for. Otherwise the hub is searched for first and then members of the smallest classes, until
+    those not yet searched for are all in one class: any two classes have then been compared.
     """
-    parent = np.arange(len(sets))
-    if visitors.any():
-        _link(sets, np.flatnonzero(visitors), parent, percent)
-        return parent, np.zeros(len(sets), bool)
-    _link(sets, np.array([0]), parent, percent)
-    unlike = parent != 0
-    _link(sets, np.flatnonzero(unlike), parent, percent)
-    return parent, unlike
+    lists = InvertedLists(sets)
+    classes = np.arange(len(sets))
+    waiting = visitors.copy() if visitors.any() else np.ones(len(sets), bool)
+    query = int(np.argmax(waiting))
+    while True:
+        for found in lists.search(query, percent, classes != classes[query]):
+            low, high = sorted((classes[query], classes[found]))
+            classes[classes == high] = low
+        waiting[query] = False
+        left = np.flatnonzero(waiting)
+        _, first, sizes = np.unique(classes[left], return_index=True, return_counts=True)
+        if not len(left) or (len(sizes) == 1 and not visitors.any()):
+            return classes, (classes != classes[0]) & ~visitors
+        query = int(left[first[sizes.argmin()]])
 
 
 def _search_hubs(words_per_shingle: int, percent: int):
