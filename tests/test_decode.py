@@ -3,13 +3,16 @@
 from __future__ import annotations
 
 import json
-import os
+import struct
+from decimal import Decimal
 
 import pytest
 from pyspark.sql import Row
 
 from tidelake.functions.avro import AvroRecord
 from tidelake.operators import decode
+from tidelake.plans import topics
+from tidelake.plans.order_lines import order_lines
 from tidelake.schemas import LOG_SCHEMA
 
 V2 = json.dumps({"type": "record", "name": "Transaction", "fields": [
@@ -32,11 +35,10 @@ def log_rows(spark, values):
     return spark.createDataFrame(rows, LOG_SCHEMA)
 
 
-@pytest.mark.parametrize("engine", ["arrow", "sql"])
-def test_golden_message_and_bad_records(spark, engine):
+def test_golden_message_and_bad_records(spark):
     # Deliberately damaged copies of the golden message, made up for the test.
     values = [GOLDEN, GOLDEN[:-2], b"\x07" + GOLDEN[1:], None, GOLDEN[:5], b"\x00\x00", GOLDEN + b"\x01\x02"]
-    out = decode.avro_decode(log_rows(spark, values), V2, engine=engine).orderBy("offset").collect()
+    out = decode.avro_decode(log_rows(spark, values), V2).orderBy("offset").collect()
     fields = [(r.clientId, r.clientTransactionId, r.clientCustomerId, r.clientPaymentSourceId, r.data) for r in out]
     good = ("c1", "t1", None, None, "{}")
     empty = (None,) * 5
@@ -46,19 +48,11 @@ def test_golden_message_and_bad_records(spark, engine):
     assert "value" not in out[0].asDict() and "key" not in out[0].asDict()
 
 
-@pytest.mark.parametrize("engine", ["arrow", "sql"])
-def test_failfast_raises_on_bad_record(spark, engine):
-    df = decode.avro_decode(log_rows(spark, [GOLDEN, GOLDEN[:-2]]), V2, "FAILFAST", engine=engine)
+def test_failfast_raises_on_bad_record(spark):
+    df = decode.avro_decode(log_rows(spark, [GOLDEN, GOLDEN[:-2]]), V2, "FAILFAST")
     with pytest.raises(Exception, match="(?i)malformed"):
         df.count()
-    assert decode.avro_decode(log_rows(spark, [GOLDEN]), V2, "FAILFAST", engine=engine).count() == 1
-
-
-def test_decoding_engines_agree_on_event_log(spark, sf_mid):
-    log = spark.read.schema(LOG_SCHEMA).parquet(os.path.join(sf_mid, "event_log.parquet"))
-    arrow = decode.avro_decode(log, V2, engine="arrow")
-    sql = decode.avro_decode(log, V2, engine="sql")
-    assert arrow.exceptAll(sql).count() == 0 and sql.exceptAll(arrow).count() == 0
+    assert decode.avro_decode(log_rows(spark, [GOLDEN]), V2, "FAILFAST").count() == 1
 
 
 def test_decode_by_header_schema_id(spark):
@@ -123,8 +117,9 @@ def test_expand_struct_refuses_name_clash(spark):
 def test_record_schema_parsing():
     record = AvroRecord(V2)
     assert record.field_names[0] == "clientId" and len(record.field_names) == 5
-    with pytest.raises(NotImplementedError):
-        AvroRecord({"type": "record", "name": "x", "fields": [{"name": "a", "type": {"type": "array", "items": "int"}}]})
+    for unreadable in ("x", "missing", {"type": "array", "items": "null"}):   # the first contains itself
+        with pytest.raises(ValueError):
+            AvroRecord({"type": "record", "name": "x", "fields": [{"name": "a", "type": unreadable}]})
 
 
 def test_native_engine_needs_its_package(spark):
@@ -163,8 +158,7 @@ def avro_java_encode(spark, schema_json, records):
     return out
 
 
-@pytest.mark.parametrize("engine", ["arrow", "sql"])
-def test_bodies_written_by_the_avro_library(spark, engine):
+def test_bodies_written_by_the_avro_library(spark):
     records = [
         {"s": "héllo 世界", "n": -(2 ** 62), "i": -7, "d": 2.5, "f": 0.25, "b": True, "e": "C", "raw": b"\x00\xff"},
         {"s": "", "n": None, "i": 2 ** 31 - 1, "d": None, "f": -1.5, "b": False, "e": "A", "raw": None},
@@ -172,8 +166,90 @@ def test_bodies_written_by_the_avro_library(spark, engine):
     ]
     bodies = avro_java_encode(spark, WIDE, records)
     df = log_rows(spark, [b"\x00\x00\x00\x00\x09" + body for body in bodies])
-    out = decode.avro_decode(df, WIDE, engine=engine).orderBy("offset").collect()
+    out = decode.avro_decode(df, WIDE).orderBy("offset").collect()
     for row, expected in zip(out, records):
         assert (row.s, row.n, row.i, row.d, row.f, row.b, row.e) == \
             (expected["s"], expected["n"], expected["i"], expected["d"], expected["f"], expected["b"], expected["e"])
         assert (None if row.raw is None else bytes(row.raw)) == expected["raw"]
+
+
+ORDER = json.dumps({"type": "record", "name": "Order", "namespace": "shop", "fields": [
+    {"name": "order_key", "type": "long"},
+    {"name": "ordered_at", "type": ["null", {"type": "long", "logicalType": "timestamp-micros"}]},
+    {"name": "total", "type": ["null", {"type": "bytes", "logicalType": "decimal", "precision": 18, "scale": 2}]},
+    {"name": "customer", "type": {"type": "record", "name": "Customer", "fields": [
+        {"name": "key", "type": ["null", "long"]}, {"name": "priority", "type": ["null", "string"]}]}},
+    {"name": "payer", "type": ["null", "Customer"]},
+    {"name": "labels", "type": {"type": "map", "values": ["null", "string"]}},
+    {"name": "either", "type": ["null", "string", "long"]},
+    {"name": "lines", "type": {"type": "array", "items": {"type": "record", "name": "Line", "fields": [
+        {"name": "number", "type": "int"}, {"name": "part_key", "type": "long"}, {"name": "price", "type": "double"},
+        {"name": "shipped_on", "type": ["null", {"type": "int", "logicalType": "date"}]}]}}}]})
+
+
+def avro_java_encode_json(spark, schema_json, texts):
+    """Turn Avro's JSON form into message bodies with the Apache Avro Java library."""
+    jvm = spark.sparkContext._jvm
+    schema = jvm.org.apache.avro.Schema.Parser().parse(schema_json)
+    out = []
+    for text in texts:
+        decoder = jvm.org.apache.avro.io.DecoderFactory.get().jsonDecoder(schema, text)
+        record = jvm.org.apache.avro.generic.GenericDatumReader(schema).read(None, decoder)
+        stream = jvm.java.io.ByteArrayOutputStream()
+        encoder = jvm.org.apache.avro.io.EncoderFactory.get().binaryEncoder(stream, None)
+        jvm.org.apache.avro.generic.GenericDatumWriter(schema).write(record, encoder)
+        encoder.flush()
+        out.append(b"\x00\x00\x00\x00\x09" + bytes(stream.toByteArray()))
+    return out
+
+
+def test_nested_and_logical_types(spark):
+    # Made-up orders for the test; the total is -123.45 as two's complement bytes.
+    full = {"order_key": 7, "ordered_at": {"long": -1}, "total": {"bytes": "\u00cf\u00c7"},
+            "customer": {"key": {"long": 3}, "priority": {"string": " é "}},
+            "payer": {"shop.Customer": {"key": None, "priority": None}},
+            "labels": {"status": {"string": "F"}, "x": None}, "either": {"long": 5},
+            "lines": [{"number": 1, "part_key": 2, "price": 0.5, "shipped_on": {"int": -1}},
+                      {"number": 2, "part_key": 2, "price": -0.0, "shipped_on": None}]}
+    bare = {"order_key": 8, "ordered_at": None, "total": None, "customer": {"key": None, "priority": None},
+            "payer": None, "labels": {}, "either": None, "lines": []}
+    messages = avro_java_encode_json(spark, ORDER, [json.dumps(full), json.dumps(bare)])
+    log = log_rows(spark, [*messages, messages[0][:-1], None])
+    rows = decode.avro_decode(log, ORDER).orderBy("offset").collect()
+    first = rows[0]
+    assert first.total == Decimal("-123.45") and first.labels == {"status": "F", "x": None}
+    assert (first.payer.key, first.either.member0, first.either.member1) == (None, None, 5)
+    assert rows[1].payer is None and rows[1].lines == [] and rows[1].labels == {}
+    assert rows[2].order_key is None and rows[2].lines is None and rows[3].order_key is None
+
+    lines = order_lines(log, ORDER).selectExpr("*", "unix_micros(ordered_at) as micros").collect()
+    assert len(lines) == 5
+    assert sorted((r.line_number, r.part_key, r.price, str(r.shipped_on), r.priority, r.status, r.micros)
+                  for r in lines if r.order_key == 7) == [
+        (1, 2, 0.5, "1969-12-31", " é ", "F", -1), (2, 2, 0.0, "None", " é ", "F", -1)]
+    with pytest.raises(Exception, match="(?i)malformed"):
+        order_lines(log, ORDER, "FAILFAST").collect()
+    out = decode.decode_with_status(log, {9: ORDER}, ORDER).orderBy("offset").collect()
+    assert [r.status for r in out] == ["ok", "ok", "bad_record", "null_value"]
+
+
+def test_refund_versions(spark, tmp_path):
+    def version(*fields):
+        return json.dumps({"type": "record", "name": "Refund", "fields": [
+            {"name": "clientId", "type": "string"}, {"name": "refundId", "type": ["null", "string"]},
+            {"name": "amount", "type": "double"}, *fields]})
+
+    plain, reasoned = version(), version({"name": "reason", "type": ["null", "string"]})
+    spark.createDataFrame([("Refund-value", 1, 5, plain), ("Refund-value", 2, 6, reasoned),
+                           ("Refund-value", 3, 7, plain), ("Other-value", 1, 8, plain)],
+                          "subject string, version int, schema_id int, schema string"
+                          ).write.parquet(str(tmp_path / "schema_registry.parquet"))
+    body = bytes.fromhex("04633102047231") + struct.pack("<d", -2.5)   # a made-up refund "r1" of client "c1"
+    values = [b"\0\0\0\0\x05" + body, b"\0\0\0\0\x06" + body + b"\x02\x02x", b"\0\0\0\0\x06" + body,
+              b"\0\0\0\0\x08" + body, None]
+    log = log_rows(spark, values)
+    log.unionByName(log).write.parquet(str(tmp_path / "refund_log.parquet"))
+    out = topics.refund_decode(spark, str(tmp_path)).orderBy("offset").collect()
+    assert [(r.status, r.refundId, r.amount, r.reason) for r in out] == [
+        ("ok", "r1", -2.5, None), ("ok", "r1", -2.5, "x"), ("bad_record", None, None, None),
+        ("unknown_schema", None, None, None), ("null_value", None, None, None)]

@@ -19,8 +19,7 @@ def test_decoders_and_refine_do_not_shuffle(spark, sf_small):
     log = topics.event_log(spark, sf_small)
     schema = topics.event_value_schema(spark, sf_small)
     feed = feeds.transaction_feed(spark, sf_small)
-    for df in (decode.avro_decode(log, schema), decode.avro_decode(log, schema, engine="sql"),
-               decode.cdc_envelope_parse(topics.cdc_log(spark, sf_small)),
+    for df in (decode.avro_decode(log, schema), decode.cdc_envelope_parse(topics.cdc_log(spark, sf_small)),
                refine.refine_changes(feed), decode.strip_wire_header(log)):
         assert "Exchange" not in plan_of(df)
 

@@ -6,19 +6,21 @@ input row, works on batch and streaming input alike, and never shuffles.
 
 from __future__ import annotations
 
+import json
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tidelake.functions.avro import AvroRecord, decode_state, decoded_fields, is_bad_record
-from tidelake.functions.avro_batches import arrow_output_type, batch_decoder
+from tidelake.functions.avro import AvroRecord, is_record
+from tidelake.functions.avro_batches import batch_decoder, output_fields
 from tidelake.functions.binary import bytes_to_text, magic_byte, schema_id, wire_body
 from tidelake.operators.flatten import expand_struct
 from tidelake.schemas import CDC_ENVELOPE_SCHEMA, CDC_PAYLOAD_FIELDS, LOG_COORDINATES
 
 PERMISSIVE, FAILFAST = "PERMISSIVE", "FAILFAST"
-ARROW, SQL, NATIVE = "arrow", "sql", "native"
-_BODY, _STATE, _OK = "_avro_body", "_avro_state", "_avro_ok"
+ARROW, NATIVE = "arrow", "native"
+_OK = "_avro_ok"
 
 
 def message_to_text(log: DataFrame) -> DataFrame:
@@ -42,30 +44,22 @@ def decode_values(df: DataFrame, value_col: str, record: AvroRecord, keep: list[
     ``value_col`` holds registry-framed messages. ``_avro_ok`` is null for a
     null message (or, with ``writers``, an id without a writer) and false for a
     body that is not a complete record. Engines: 'arrow' decodes Arrow batches
-    inside the tasks; 'sql' uses one built-in expression and needs no Python
-    workers (one writer schema only).
+    inside the tasks; 'native' uses the spark-avro package (one writer schema only).
     """
     if engine == ARROW:
         out = T.StructType([df.schema[c] for c in keep]
-                           + [T.StructField(n, T._parse_datatype_string(t)) for n, t in arrow_output_type(record)]
-                           + [T.StructField(_OK, T.BooleanType())])
+                           + output_fields(record) + [T.StructField(_OK, T.BooleanType())])
         inputs = list(dict.fromkeys([*keep, value_col]))
         decoded = df.select(*[F.col(f"`{c}`") for c in inputs]).mapInArrow(
             batch_decoder(record, value_col, keep, writers=writers, ok_col=_OK), out)
         return decoded.select(*[F.col(f"`{c}`") for c in keep],
                               *[F.col(f"`{n}`").cast(record.spark_type(n)).alias(n) for n in record.field_names],
                               _OK)
-    if engine == NATIVE:
-        return _decode_native(df, value_col, record, keep)
-    if engine != SQL:
-        raise ValueError(f"engine must be {ARROW!r}, {SQL!r} or {NATIVE!r}")
+    if engine != NATIVE:
+        raise ValueError(f"engine must be {ARROW!r} or {NATIVE!r}")
     if writers is not None:
         raise ValueError("decoding by schema id needs the arrow engine")
-    staged = df.select(*[F.col(f"`{c}`") for c in keep], wire_body(value_col).alias(_BODY))
-    walked = staged.select("*", decode_state(record, _BODY).alias(_STATE))
-    body, state = F.col(_BODY), F.col(_STATE)
-    return walked.select(*[F.col(f"`{c}`") for c in keep], *decoded_fields(state, body, record),
-                         F.when(body.isNotNull(), ~is_bad_record(state, body)).alias(_OK))
+    return _decode_native(df, value_col, record, keep)
 
 
 def native_avro_available(spark) -> bool:
@@ -80,7 +74,7 @@ def native_avro_available(spark) -> bool:
 def _decode_native(df: DataFrame, value_col: str, record: AvroRecord, keep: list[str]) -> DataFrame:
     """Decode with Spark's own ``from_avro`` (needs the spark-avro package)."""
     if not native_avro_available(df.sparkSession):
-        raise RuntimeError("the spark-avro package is not on the classpath; use engine 'arrow' or 'sql'")
+        raise RuntimeError("the spark-avro package is not on the classpath; use engine 'arrow'")
     from pyspark.sql.avro.functions import from_avro
     body = wire_body(value_col)
     decoded = df.select(*[F.col(f"`{c}`") for c in keep], F.col(value_col).isNull().alias("_null"),
@@ -121,16 +115,13 @@ def decode_with_status(log: DataFrame, schemas: dict[int, str], value_schema: st
     ``schemas`` maps registry ids to schema text; ``value_schema`` fixes the
     output fields (a field the writer's schema lacks is null). Adds
     ``schema_id`` and ``status``: null_value, short_value, bad_magic,
-    unknown_schema, bad_record or ok. Fields are null unless ok.
+    unknown_schema, bad_record or ok. Fields are null unless ok. Messages of a
+    registered schema that is no record are bad records; a record schema that
+    cannot be read raises.
     """
     target = AvroRecord(value_schema)
     keep = list(keep if keep is not None else ["topic", "partition", "offset"])
-    writers: dict[int, AvroRecord] = {}
-    for sid, text in schemas.items():
-        try:
-            writers[sid] = AvroRecord(text)
-        except (ValueError, NotImplementedError, TypeError, KeyError, AttributeError):
-            continue  # registered, but not a record: its messages are bad records
+    writers = {sid: AvroRecord(text) for sid, text in schemas.items() if is_record(json.loads(text))}
     staged = log.select(*[F.col(f"`{c}`") for c in keep], "value",
                         schema_id("value").alias("schema_id"), magic_byte("value").alias("_magic"),
                         F.length("value").alias("_length"))

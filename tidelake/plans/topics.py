@@ -13,8 +13,8 @@ from tidelake.sources import registry
 from tidelake.sources.files import read_table, spread, table_path
 from tidelake.sources.log import read_archived_log, read_topic_batch
 
-EVENT_TOPIC, CDC_TOPIC = "Transaction", "Client"
-EVENT_LOG, CDC_LOG, REGISTRY = "event_log", "cdc_log", "schema_registry"
+EVENT_TOPIC, CDC_TOPIC, REFUND_TOPIC = "Transaction", "Client", "Refund"
+EVENT_LOG, CDC_LOG, REFUND_LOG, REGISTRY = "event_log", "cdc_log", "refund_log", "schema_registry"
 
 
 def event_log(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -57,6 +57,19 @@ def decode_by_schema_id(spark: SparkSession, tables_dir: str) -> DataFrame:
                                      registry.latest_value_schema(reg, EVENT_TOPIC))
 
 
+def refund_decode(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each distinct refund message decoded with its own version of the refund schema, with a status.
+
+    Versions gained and lost the field ``reason``; it is null where a version lacks it.
+    """
+    versions = registry.value_schema_versions(read_table(spark, tables_dir, REGISTRY), REFUND_TOPIC)
+    refunds = logstats.dedupe_positions(read_archived_log(spark, table_path(tables_dir, REFUND_LOG)))
+    decoded = decode.decode_with_status(refunds, versions, registry.with_fields_of_all(list(versions.values())),
+                                        keep=["topic", "partition", "offset", "timestamp"])
+    return decoded.select("topic", "partition", "offset", "timestamp", "schema_id", "status",
+                          "clientId", "refundId", "amount", "reason")
+
+
 def latest_topic_schema(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each subject's newest registered schema."""
     return registry.latest_topic_schema(read_table(spark, tables_dir, REGISTRY))

@@ -7,6 +7,8 @@ not rise with versions in every subject).
 
 from __future__ import annotations
 
+import json
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -35,3 +37,21 @@ def schemas_by_id(registry: DataFrame) -> dict[int, str]:
     """Every registered schema by id, for decoding messages by their header id."""
     return {row["schema_id"]: row["schema"]
             for row in registry.select("schema_id", "schema").distinct().collect()}
+
+
+def value_schema_versions(registry: DataFrame, topic: str) -> dict[int, str]:
+    """The value schemas of ``topic`` by id, oldest version first; of one id the highest version."""
+    rows = registry.where(F.col("subject") == value_subject(topic)).select("version", "schema_id", "schema").collect()
+    found: dict[int, str] = {}
+    for row in sorted(rows, key=lambda row: row["version"]):
+        found.pop(row["schema_id"], None)
+        found[row["schema_id"]] = row["schema"]
+    return found
+
+
+def with_fields_of_all(versions: list[str]) -> str:
+    """The last of several record schemas, with the fields that only earlier ones have added to it."""
+    fields: dict[str, dict] = {}
+    for schema in map(json.loads, versions):
+        fields |= {field["name"]: field for field in schema["fields"]}
+    return json.dumps({**json.loads(versions[-1]), "fields": list(fields.values())})
