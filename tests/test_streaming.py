@@ -9,9 +9,10 @@ import pytest
 from pyspark.sql import functions as F
 
 from oracle import spark_rows
-from tidelake.operators import marts
+from tidelake.operators import decode, marts
 from tidelake.plans import ingest, streams, topics
 from tidelake.schemas import LOG_SCHEMA
+from tidelake.sources import registry
 from tidelake.sources.log import topic_stream_scan
 from tidelake.streaming import sinks
 from tidelake.streaming.changetable import ChangeTable
@@ -264,3 +265,55 @@ def test_a_taken_version_is_left_alone(spark):
     table.newest_version = lambda: None                 # a writer that looked before that commit
     assert table.commit(rows) == 1
     assert ChangeTable(spark, f"{work}/t", schema).changes().count() == 2
+
+
+def test_named_table_gains_the_columns_of_its_stream(spark):
+    work, name = fresh(spark, "wider"), f"wider_{uuid.uuid4().hex[:8]}"
+
+    def append(rows, schema):
+        spark.createDataFrame(rows, schema).write.mode("append").parquet(f"{work}/source")
+        stream = spark.readStream.schema(schema).parquet(f"{work}/source")
+        sinks.run_to_end(sinks.start_append_table(stream, name, f"{work}/c", location=f"{work}/t",
+                                                  trigger=sinks.AVAILABLE_NOW))
+
+    append([(1,)], "a int")
+    append([(2, "x")], "a int, b string")
+    assert sorted(map(tuple, spark.table(name).collect())) == [(1, None), (2, "x")]
+    with pytest.raises(ValueError, match="change type"):
+        append([("3", "y")], "a string, b string")
+
+
+def test_change_table_refuses_null_in_not_null_column(spark):
+    table = ingest.raw_transaction_table(spark, f"{fresh(spark, 'not-null')}/t")
+    row = {f.name: None for f in table.schema.fields}
+    rows = spark.createDataFrame([tuple(row.values())], ", ".join(f"{f.name} {f.dataType.simpleString()}"
+                                                                 for f in table.schema.fields))
+    with pytest.raises(Exception, match="clientId is null"):
+        table.commit(rows)
+    assert table.newest_version() is None
+
+
+def test_dead_letters_land_once_with_their_own_schema(spark, sf_small):
+    work = fresh(spark, "replay")
+    log = topics.event_log(spark, sf_small)
+    newest = topics.event_value_schema(spark, sf_small)
+    schemas = registry.schemas_by_id(spark.read.parquet(os.path.join(sf_small, "schema_registry.parquet")))
+    raw, quarantine = ingest.raw_transaction_table(spark, f"{work}/r"), ingest.quarantine_table(spark, f"{work}/q")
+    classified = ingest.classify_events(log.dropDuplicates(["topic", "partition", "offset"]), newest)
+    raw.commit(ingest.raw_rows(classified))
+    quarantine.commit(ingest.rejected_rows(classified))
+    position = ["topic", "partition", "offset"]
+    letters, landed = quarantine.current().count(), raw.inserted().count()
+    decoded = decode.decode_with_status(log, schemas, newest).where("status = 'ok' and clientId != ''")
+    expected = decoded.join(quarantine.current(), position, "left_semi").select(*position).distinct()
+
+    # A run that was stopped after adding to raw leaves the quarantine to the next run.
+    commit, quarantine.commit = quarantine.commit, lambda rows: None
+    recovered = ingest.replay_dead_letters(raw, quarantine, schemas, newest).select(*position).collect()
+    assert sorted(recovered) == sorted(expected.collect()) and recovered
+    quarantine.commit = commit
+    for _ in range(2):
+        assert ingest.replay_dead_letters(raw, quarantine, schemas, newest).count() == 0
+        assert quarantine.current().count() == letters - len(recovered)
+        assert raw.inserted().count() == landed + len(recovered)
+    assert raw.inserted().join(quarantine.current(), position, "left_semi").count() == 0
