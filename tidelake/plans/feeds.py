@@ -8,14 +8,17 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from tidelake.functions.payload import parse_payload, parse_text_struct, text_to_timestamp
 from tidelake.operators import changes, payload_checks, refine
 from tidelake.operators.flatten import flatten_struct as flatten_columns
-from tidelake.schemas import MERCHANT_COLUMNS, PAYMENT_SCHEMA, as_text_schema
+from tidelake.schemas import MERCHANT_COLUMNS
 from tidelake.sources.files import read_table, spread
 
 TRANSACTION_FEED, MERCHANT_SNAPSHOT = "transaction_feed", "merchant_snapshot"
+PAYMENT_TIME_SCHEMA = T.StructType([T.StructField("transaction", T.StructType([
+    T.StructField("time", T.TimestampType())]))])
 _POSITION = ["topic", "partition", "offset", "_change_type", "_commit_version"]
 
 
@@ -36,8 +39,7 @@ def lineage_columns(spark: SparkSession, tables_dir: str) -> DataFrame:
 def derive_partition_date(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Payment time and its UTC day for every raw change."""
     feed = transaction_feed_to_parse(spark, tables_dir)
-    time_only = as_text_schema(PAYMENT_SCHEMA)
-    doc = parse_text_struct(F.col("data"), time_only)
+    doc = parse_text_struct(F.col("data"), PAYMENT_TIME_SCHEMA)
     staged = feed.select(*_POSITION, doc.getField("transaction").getField("time").alias("_time"))
     timed = staged.select(*_POSITION, text_to_timestamp(F.col("_time")).alias("transaction_time"))
     return refine.derive_partition_date(timed)

@@ -31,10 +31,11 @@ def stream_source_path(spark: SparkSession, path: str) -> str:
 def spread(df: DataFrame, minimum: int | None = None) -> DataFrame:
     """Round-robin ``df`` over at least ``minimum`` tasks (default: the cluster's
     parallelism) when its files give fewer, before a CPU-heavy step. A table of
-    many files is left as it is."""
+    many files is left as it is. ``df`` must be a scan: after a shuffle, asking for the
+    number of partitions would run it."""
     try:
         target = minimum or df.sparkSession.sparkContext.defaultParallelism
         current = df.rdd.getNumPartitions()
-    except Exception:  # sessions without RDD access keep the input as it is
+    except AttributeError:  # sessions without RDD access keep the input as it is
         return df
     return df.repartition(target) if current < target else df
