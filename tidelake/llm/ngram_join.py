@@ -13,7 +13,7 @@ The search is exact and works in four steps.
    binary search, and members that reach the required overlap are linked. The hub
    itself is searched for first, which links most members; after that only members
    of other classes are. The members of a busy hub are dealt over several tasks, and
-   those it is not linked with visit all of them.
+   those it is not linked with visit all of them, in blocks that are bounded as well.
 4. Links become classes by spreading the smallest id along them.
 """
 
@@ -30,7 +30,7 @@ from tidelake.llm.components import smallest_reachable
 from tidelake.llm.stored import stored, without_ids
 from tidelake.llm.words import Words, mix, split_words, window_hashes
 
-SHINGLES_PER_TASK = 2_000_000  # of the members of one hub that are searched together (16 MB)
+SHINGLES_PER_TASK = 2_000_000  # of the members of one hub that are searched together, and of their visitors (16 MB)
 ROWS_PER_PROBE = 4000          # list entries that are merged in the time of probing for one candidate
 HUB, MEMBER, VISITOR = 0, 1, 2  # roles of a document at a hub, in sort order
 
@@ -220,18 +220,18 @@ def link_members(sets: list[np.ndarray], visitors: np.ndarray, percent: int) ->
 
 
 def _search_hubs(words_per_shingle: int, percent: int):
-    """Link the members of each hub in a partition sorted by hub, task and role."""
+    """Link the members of each hub in a partition sorted by hub, deal, block of visitors and role."""
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         key, ids, roles, sets, found = None, [], [], [], []
 
         def close() -> None:
             if len(sets) > 1:
                 parent, unlike = link_members(sets, np.array(roles) == VISITOR, percent)
-                found.extend((ids[i], ids[parent[i]], *key, bool(unlike[i]))
+                found.extend((ids[i], ids[parent[i]], *key[:2], bool(unlike[i]))
                              for i in np.flatnonzero((parent != np.arange(len(sets))) | unlike))
 
         for batch in batches:
-            keys = zip(batch["hub"].to_pylist(), batch["deal"].to_pylist(), strict=True)
+            keys = zip(*(batch[k].to_pylist() for k in ("hub", "deal", "block")), strict=True)
             shingle_sets = ShingleSets(batch["text"], words_per_shingle)
             for row_key, row_id, role, shingles in zip(
                     keys, batch["id"].to_pylist(), batch["role"].to_pylist(), shingle_sets, strict=True):
@@ -287,18 +287,22 @@ def similar_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
         .unionByName(hubs), "hub-members")
 
     def searched(visits: DataFrame, label: str) -> DataFrame:
-        order = ["hub", "deal", "role"]
+        order = ["hub", "deal", "block", "role"]
         rows = visits.join(docs, "id").select(*order, "id", "text")
-        return stored(rows.repartition("hub", "deal").sortWithinPartitions(*order).mapInArrow(
+        return stored(rows.repartition("hub", "deal", "block").sortWithinPartitions(*order).mapInArrow(
             _search_hubs(words_per_shingle, percent),
             f"a {id_type}, b {id_type}, hub long, deal long, unlike boolean"), label)
 
-    links = searched(dealt, "links")
-    # Members unlike a hub with several tasks visit its other tasks too.
+    links = searched(dealt.withColumn("block", F.lit(0).cast("long")), "links")
+    # Members unlike a hub with several tasks visit its other tasks too, one block of them at a time.
+    unlike = (links.where("unlike").select("hub", "deal", F.col("a").alias("id"))
+              .join(deals.where("deals > 1"), "hub").join(members.select("id", "n_shingles"), "id"))
+    blocks = unlike.groupBy("hub").agg(F.ceil(F.sum("n_shingles") / SHINGLES_PER_TASK).alias("blocks"))
     others = dealt.where(F.col("role") == HUB).select("hub", F.col("deal").alias("other"))
-    visitors = (links.where("unlike").join(others, "hub").where("deal != other")
-                .select("hub", F.col("a").alias("id"), F.lit(VISITOR).alias("role"), F.col("other").alias("deal")))
-    visited = dealt.join(visitors.select("hub", "deal").distinct(), ["hub", "deal"], "left_semi")
+    visitors = (unlike.join(blocks, "hub").join(others, "hub").where("deal != other")
+                .select("hub", "id", F.lit(VISITOR).alias("role"), F.col("other").alias("deal"),
+                        F.expr("pmod(xxhash64(id), blocks)").alias("block")))
+    visited = dealt.join(visitors.select("hub", "deal", "block").distinct(), ["hub", "deal"])
     links = links.unionByName(searched(visited.unionByName(visitors), "visits"))
 
     smallest = smallest_reachable(
