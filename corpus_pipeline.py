@@ -12,8 +12,9 @@ from pyspark.sql import DataFrame, SparkSession
 from tidelake.llm.exact_copies import drop_exact_copies
 from tidelake.llm.line_labels import keep_content
 from tidelake.llm.ngram_join import drop_similar
-from tidelake.llm.packing import pack, word_count
+from tidelake.llm.packing import pack_texts
 from tidelake.llm.personal_data import mask_personal_data
+from tidelake.llm.sentencepiece_codec import default_model
 from tidelake.llm.stored import stored
 
 
@@ -38,8 +39,8 @@ def personal_data(spark: SparkSession, docs: DataFrame, folder: str) -> DataFram
 
 
 def packing(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Put every document into a batch of texts of similar length."""
-    return pack(docs, word_count("text"))
+    """Put every document into a batch of texts with a similar number of tokens."""
+    return pack_texts(docs, default_model())
 
 
 STAGES = [

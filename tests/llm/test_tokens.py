@@ -1,4 +1,4 @@
-"""Token ids equal those of the library that the model file was made for."""
+"""Token ids and counts equal those of the library that the model file was made for."""
 
 from __future__ import annotations
 
@@ -7,6 +7,8 @@ from pathlib import Path
 
 import sentencepiece
 
+import corpus_pipeline
+from tidelake.llm import queries
 from tidelake.llm import sentencepiece_codec as codec
 
 TEXTS = ["", " ", "plain words", "  two  spaces ", "▁x", "日本語 😀\x00", "<s> </s>", "line\n\n\tbreak", "word " * 3000]
@@ -21,3 +23,16 @@ def test_ids_and_texts_match(spark):
     assert [ids[i] for i in range(len(TEXTS))] == original.encode(TEXTS) and ids[len(TEXTS)] == []
     texts = {row["doc_id"]: row["text"] for row in codec.decode_documents(encoded, data).collect()}
     assert [texts[i] for i in range(len(TEXTS))] == [text.replace("▁", " ") for text in TEXTS]
+
+
+def test_batches_are_filled_by_tokens(spark, tmp_path):
+    data = Path(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model").read_bytes()
+    original = sentencepiece.SentencePieceProcessor(model_proto=data)
+    texts = [*TEXTS, "Zx81qqPw7" * 4000, *["日本語の文章" * k for k in range(1, 400)]]   # made up, few words but many tokens
+    spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").write.parquet(f"{tmp_path}/documents.parquet")
+    docs = spark.read.parquet(f"{tmp_path}/documents.parquet")
+    for packed in (queries.packed_batches(spark, str(tmp_path)), corpus_pipeline.packing(spark, docs, str(tmp_path))):
+        got = packed.toPandas().sort_values("doc_id")
+        assert got.n_tokens.tolist() == [len(ids) for ids in original.encode(texts)]
+        batches = got.groupby("batch").agg(n=("doc_id", "size"), padded=("padded_to", "max"))
+        assert ((batches.n * batches.padded <= 16_384) | (batches.n == 1)).all()

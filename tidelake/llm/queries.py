@@ -6,9 +6,6 @@ Each function takes a session and the folder that holds the tables ``documents``
 
 from __future__ import annotations
 
-import os
-from pathlib import Path
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -57,13 +54,12 @@ def secrets(spark: SparkSession, folder: str) -> DataFrame:
 
 def token_ids(spark: SparkSession, folder: str) -> DataFrame:
     """The SentencePiece ids of each text, with the model named by ``TOKENIZER_DIR``."""
-    model = Path(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model").read_bytes()
-    return sentencepiece_codec.encode_documents(_documents(spark, folder), model)
+    return sentencepiece_codec.encode_documents(_documents(spark, folder), sentencepiece_codec.default_model())
 
 
 def packed_batches(spark: SparkSession, folder: str) -> DataFrame:
-    """The length bucket and padded batch of each text, by its number of words."""
-    return packing.pack(_documents(spark, folder), packing.word_count("text"))
+    """The length bucket and padded batch of each text, by its number of tokens."""
+    return packing.pack_texts(_documents(spark, folder), sentencepiece_codec.default_model())
 
 
 def archived_pages(spark: SparkSession, folder: str) -> DataFrame:

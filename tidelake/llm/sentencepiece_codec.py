@@ -7,11 +7,13 @@ Batches are then encoded by several threads, and ids equal those of the original
 
 from __future__ import annotations
 
+import os
 import re
 import struct
 from collections.abc import Iterator
 from dataclasses import dataclass, field
 from functools import lru_cache
+from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
@@ -149,6 +151,11 @@ class Codec:
         return self.tokenizer.decode_batch([i.tolist() for i in ids], skip_special_tokens=False)
 
 
+def default_model() -> bytes:
+    """The bytes of the model file in the folder named by ``TOKENIZER_DIR``."""
+    return Path(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model").read_bytes()
+
+
 @lru_cache(maxsize=2)
 def load(data: bytes) -> Codec:
     """The codec of a model file's bytes, built once per process."""
