@@ -25,8 +25,11 @@ _ASSIGN = re.compile(r"""(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x
 _ACCESS = re.compile("AKIA[A-Z0-9]+")
 _HEX = re.compile("[0-9a-f]{24,}")   # a run of 24 or more is found whole, from its first digit
 
-# name = "literal", "name": 'literal', NAME=literal, name = other.name
-_PAIR = re.compile(r"""(?P<name>[A-Za-z_][\w.-]{0,80})["']?[\x20\t]*(?::=|=>|[:=])[\x20\t]*"""
+# A type between a name and its literal: str, Optional[str], string | null, String?, &'static str
+_TYPE = r"""&?(?:'\w{1,40}\x20)?[A-Za-z_][\w.:]{0,80}(?:[<\[][^=\n"`]{0,80}[>\]])?[?!]?"""
+_TYPED = rf"""[?!]?[\x20\t]*:[\x20\t]*(?P<type>{_TYPE}(?:\x20?[|&]\x20?{_TYPE}){{0,4}})(?=[\x20\t]*=[\x20\t]*["'`]|[\x20\t]+=[\x20\t]+[A-Za-z_])"""
+# name = "literal", "name": 'literal', NAME=literal, name = other.name, name: type = "literal"
+_PAIR = re.compile(rf"""(?P<name>[A-Za-z_][\w.-]{{0,80}}+)(?:{_TYPED}|["']?)[\x20\t]*(?::=|=>|[:=])[\x20\t]*"""
                    r"""(?:(?P<quote>["'`])(?P<text>[^"'`\n]*)(?P=quote)|(?P<other>[A-Za-z_][\w.]*)(?![\w/+=-])|(?P<bare>[^\s"'`,;(){}\[\]]+))""",
                    re.ASCII)
 # How strongly a part of a name says that its value is secret.
@@ -36,11 +39,12 @@ NAME_WEIGHTS = {
     "signature": 1.0, "salt": 1.0, "session": 1.0, "cookie": 1.0,
     "public": -2.0, "example": -2.0, "name": -1.0, "url": -1.0, "file": -1.0, "path": -1.0, "id": -0.5,
 }
+_API_KEY = re.compile("api[_-]?key", re.IGNORECASE)   # one part, however it is written
 MIN_LITERAL_CHARS, MIN_SCORE = 8, 4.0
 
 
 def _name_score(name: str) -> float:
-    parts = re.findall(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])", name)
+    parts = re.findall(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])", _API_KEY.sub("apikey", name))
     return sum(NAME_WEIGHTS.get(part.lower(), 0.0) for part in parts)
 
 
@@ -60,7 +64,8 @@ def assigned_secrets(text: str) -> list[tuple[int, int]]:
         else:
             span = pair.span("text" if pair["quote"] else "other" if pair["other"] else "bare")
         literals[name] = span
-        scores[span] = max(scores.get(span, 0.0), _name_score(name))
+        # What looks like a type may be the name itself, as in ``else: password = "literal"``.
+        scores[span] = max(scores.get(span, 0.0), _name_score(name), _name_score(pair["type"] or ""))
     return sorted((start, end) for (start, end), score in scores.items()
                   if score > 0 and end - start >= MIN_LITERAL_CHARS and " " not in text[start:end]
                   and score + _randomness(text[start:end]) - 1 >= MIN_SCORE)
@@ -74,6 +79,14 @@ def base_secrets(text: str) -> list[tuple[int, int, str]]:
     return [(start, end, KINDS[kind]) for start, end, kind in sorted(found, key=lambda f: (f[0], f[2]))]
 
 
+def _covered(start: int, end: int, base: list[tuple[int, int, str]]) -> bool:
+    """Whether spans in order of their start leave nothing of a stretch of text."""
+    for base_start, base_end, _ in base:
+        if base_start <= start < base_end:
+            start = base_end
+    return start >= end
+
+
 def _spell(spans: list[tuple[int, int, str]]) -> str:
     return ",".join(f"{kind}:{start}:{end}" for start, end, kind in spans)
 
@@ -82,8 +95,8 @@ def find_secrets(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
     """One row per document with the secrets in its text.
 
     Spans count code points, end exclusive, and are written ``kind:start:end`` in order of
-    their start. Kind ``literal`` is a literal assigned to a sensitive name that no fixed
-    format covers. A null or empty text has none. Each row is read by itself, so repeated
+    their start. Kind ``literal`` is a literal assigned to a sensitive name that fixed formats
+    do not cover, or only in part. A null or empty text has none. Each row is read by itself, so repeated
     rows, null ids and other columns change nothing; an empty table gives an empty result.
 
     Returns ``<id_col>, n_assign, n_access, n_hex, n_literal (long), base_sha256, spans (string)``.
@@ -96,7 +109,7 @@ def find_secrets(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
             for text in batch["text"].to_pylist():
                 base = base_secrets(text or "")
                 more = [(start, end, "literal") for start, end in assigned_secrets(text or "")
-                        if not any(start < b_end and b_start < end for b_start, b_end, _ in base)]
+                        if not _covered(start, end, base)]
                 counts = Counter(kind for _, _, kind in base)
                 rows.append((counts["assign"], counts["access"], counts["hex"], len(more),
                              hashlib.sha256(_spell(base).encode()).hexdigest(),
