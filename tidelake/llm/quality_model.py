@@ -2,7 +2,8 @@
 
 Every word has a fixed sparse random index vector. A word's own vector is the sum of the
 index vectors of its neighbours over the whole corpus, so words used alike point alike.
-Words are told apart by a hash with ``VOCABULARY`` values, which bounds the vectors' size.
+Every distinct word has its own vector, in a table: those of common words go to all tasks,
+and rare words are joined to theirs.
 A document is described by the mean and spread of its words' vectors; a two-layer network
 turns that into a probability, and a temperature fitted on rows set aside calibrates it.
 """
@@ -17,68 +18,126 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tidelake.llm.stored import stored
 from tidelake.llm.words import mix, split_words
 
-VOCABULARY, DIMENSIONS = 1 << 13, 32
+DIMENSIONS = 32
+COMMON_WORDS = 1 << 18          # words whose vectors every task holds, at most (32 MB)
+WORDS_AT_ONCE = 2_000_000       # words of whole texts whose contexts are summed together
 NEIGHBOURS = 2                  # words on each side that count as context
 MAX_TRAINING_ROWS = 12_000      # labelled documents that the network is fitted to
 HIDDEN, STEPS, BATCH, RATE = 32, 3000, 256, 3e-3
 
 
-def _slots(hashes: np.ndarray) -> np.ndarray:
-    return (hashes % np.uint64(VOCABULARY)).astype(np.int64)
+_SUMS = [f"d{k}" for k in range(DIMENSIONS)]
+_SQUARES = [f"q{k}" for k in range(DIMENSIONS)]
 
 
-def _index_vectors() -> tuple[np.ndarray, np.ndarray]:
-    """Each word slot's two random dimensions and their signs."""
-    bits = mix(np.arange(VOCABULARY, dtype=np.uint64))
+def _index_vectors(words: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The two random dimensions of each word hash and their signs."""
+    bits = mix(words)
     places = np.stack([bits % np.uint64(DIMENSIONS), (bits >> np.uint64(20)) % np.uint64(DIMENSIONS)])
     signs = np.stack([(bits >> np.uint64(40)) & np.uint64(1), (bits >> np.uint64(41)) & np.uint64(1)])
     return places.astype(np.int64), signs.astype(np.float64) * 2 - 1
 
 
 def _context_sums(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The partition's contribution to every word slot's vector."""
-    places, signs = _index_vectors()
-    total = np.zeros(VOCABULARY * DIMENSIONS)
+    """What groups of whole texts add to the vector of each of their words."""
     for batch in batches:
-        words = split_words(batch["text"])
-        slots = _slots(words.hashes)
-        text = np.repeat(np.arange(len(words)), np.diff(words.offsets))
-        for distance in range(1, NEIGHBOURS + 1):
-            together = text[distance:] == text[:-distance]
-            left, right = slots[:-distance][together], slots[distance:][together]
-            for word, neighbour in ((left, right), (right, left)):
-                for place, sign in zip(places, signs, strict=True):
-                    total += np.bincount(word * DIMENSIONS + place[neighbour], sign[neighbour], len(total))
-    vectors = total.reshape(VOCABULARY, DIMENSIONS).astype(np.int64)
-    used = np.flatnonzero(vectors.any(axis=1))
-    yield pa.RecordBatch.from_arrays([pa.array(used), *(pa.array(vectors[used, k]) for k in range(DIMENSIONS))],
-                                     ["slot", *(f"d{k}" for k in range(DIMENSIONS))])
-
-
-def word_vectors(docs: DataFrame, text_col: str = "text") -> np.ndarray:
-    """The vector of each word slot, of length one, from all words of all documents."""
-    names = [f"d{k}" for k in range(DIMENSIONS)]
-    sums = (docs.select(F.col(text_col).cast("string").alias("text"))
-            .mapInArrow(_context_sums, "slot long, " + ", ".join(f"{n} long" for n in names))
-            .groupBy("slot").agg(*(F.sum(n).alias(n) for n in names)).toPandas())   # a row per slot at most
-    vectors = np.zeros((VOCABULARY, DIMENSIONS), np.float32)
-    vectors[sums["slot"].to_numpy(int)] = sums[names].to_numpy(np.float32)
-    return vectors / np.maximum(np.linalg.norm(vectors, axis=1, keepdims=True), 1e-9)
-
-
-def pool(texts: pa.Array, vectors: np.ndarray) -> np.ndarray:
+        split = split_words(batch["text"])
+        cuts = np.searchsorted(split.offsets, np.arange(0, len(split.hashes), WORDS_AT_ONCE))
+        cuts = np.unique(np.append(cuts, len(split)))
+        for low, high in zip(cuts[:-1], cuts[1:], strict=True):
+            offsets = split.offsets[low:high + 1]
+            words, own = np.unique(split.hashes[offsets[0]:offsets[-1]], return_inverse=True)
+            places, signs = _index_vectors(words)
+            text = np.repeat(np.arange(high - low), np.diff(offsets))
+            total = np.zeros(len(words) * DIMENSIONS)
+            for distance in range(1, NEIGHBOURS + 1):
+                together = text[distance:] == text[:-distance]
+                left, right = own[:-distance][together], own[distance:][together]
+                for word, neighbour in ((left, right), (right, left)):
+                    for place, sign in zip(places, signs, strict=True):
+                        total += np.bincount(word * DIMENSIONS + place[neighbour], sign[neighbour], len(total))
+            vectors = total.reshape(-1, DIMENSIONS).astype(np.int64)
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(words.view(np.int64)), pa.array(np.bincount(own, minlength=len(words))),
+                 *(pa.array(vectors[:, k]) for k in range(DIMENSIONS))], ["word", "n", *_SUMS])
+
+
+def word_vectors(docs: DataFrame) -> DataFrame:
+    """The vector of each distinct word of all texts and how often it occurs: ``word, n, d0, d1, ... (long)``."""
+    return stored(docs.select("text").mapInArrow(_context_sums, ", ".join(f"{n} long" for n in ("word", "n", *_SUMS)))
+                  .groupBy("word").agg(*(F.sum(n).alias(n) for n in ("n", *_SUMS))), "word-vectors")
+
+
+def _least_common(vectors: DataFrame) -> int:
+    """The power of two from which on words count as common, so that they are ``COMMON_WORDS`` at most."""
+    bits = F.length(F.bin("n"))
+    sizes = {row["bits"]: row["count"] for row in vectors.groupBy(bits.alias("bits")).count().collect()}
+    least, words = max(sizes, default=0) + 1, 0
+    while least > 1 and words + sizes.get(least - 1, 0) <= COMMON_WORDS:
+        least -= 1
+        words += sizes.get(least, 0)
+    return 1 << (least - 1)
+
+
+def _sum_common(words: np.ndarray, vectors: np.ndarray):
+    """Sum the vectors of each text's common words and list its rare ones."""
+    def sums(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            split = split_words(batch["text"])
+            at = np.searchsorted(words, split.hashes)
+            at[at == len(words)] = 0
+            rare = words[at] != split.hashes if len(words) else np.ones(len(at), bool)
+            totals = np.zeros((len(split), 2 * DIMENSIONS))
+            for row, (first, end) in enumerate(zip(split.offsets[:-1], split.offsets[1:], strict=True)):
+                own = vectors[at[first:end][~rare[first:end]]]
+                totals[row] = np.concatenate([own.sum(axis=0, dtype=float), (own ** 2).sum(axis=0, dtype=float)])
+            offsets = np.append(0, np.cumsum(rare))[split.offsets].astype(np.int32)
+            yield pa.RecordBatch.from_arrays(
+                [batch["row"], batch["id"], pa.array(np.diff(split.offsets)),
+                 pa.array([total.tobytes() for total in totals], pa.binary()),
+                 pa.ListArray.from_arrays(offsets, pa.array(split.hashes[rare].view(np.int64)))],
+                ["row", "id", "n_words", "common", "rare"])
+    return sums
+
+
+def _pool(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Mean and spread of each text's word vectors, and how far its words agree."""
-    words = split_words(texts)
-    slots = _slots(words.hashes)
-    pooled = np.zeros((len(words), 2 * DIMENSIONS + 1), np.float32)
-    for row, (first, end) in enumerate(zip(words.offsets[:-1], words.offsets[1:], strict=True)):
-        if end > first:
-            own = vectors[slots[first:end]]
-            mean = own.mean(axis=0)
-            pooled[row] = np.concatenate([mean, own.std(axis=0), [np.linalg.norm(mean)]])
-    return pooled
+    for batch in batches:
+        totals = np.frombuffer(b"".join(batch["common"].to_pylist())).reshape(-1, 2 * DIMENSIONS)
+        totals = totals + np.stack([batch[n].to_numpy(zero_copy_only=False) for n in (*_SUMS, *_SQUARES)], axis=1)
+        means = totals / np.maximum(batch["n_words"].to_numpy(), 1)[:, None]
+        mean, squares = means[:, :DIMENSIONS], means[:, DIMENSIONS:]
+        spread = np.sqrt(np.maximum(squares - mean ** 2, 0))
+        pooled = np.hstack([mean, spread, np.linalg.norm(mean, axis=1, keepdims=True)]).astype(np.float32)
+        yield pa.RecordBatch.from_arrays([batch["id"], pa.array([row.tobytes() for row in pooled], pa.binary())],
+                                         ["id", "pooled"])
+
+
+def pool_documents(docs: DataFrame) -> DataFrame:
+    """One row per row of ``id, text``: ``id, pooled binary``, 32-bit floats that describe the text's words."""
+    id_type = docs.schema["id"].dataType.simpleString()
+    vectors = word_vectors(docs)
+    least = _least_common(vectors)
+    common = vectors.where(F.col("n") >= least).toPandas()   # COMMON_WORDS rows at most
+    words = common["word"].to_numpy(np.int64).view(np.uint64)
+    order = np.argsort(words)
+    lengths = common[_SUMS].to_numpy(np.float32)[order]
+    lengths /= np.maximum(np.linalg.norm(lengths, axis=1, keepdims=True), 1e-9)
+    texts = stored(docs.withColumn("row", F.monotonically_increasing_id()).mapInArrow(
+        _sum_common(words[order], lengths),
+        f"row long, id {id_type}, n_words long, common binary, rare array<long>"), "common-words")
+
+    square = sum((F.col(n) * F.col(n) for n in _SUMS), F.lit(0)).cast("double")
+    rare = (texts.select("row", F.explode("rare").alias("word"))
+            .join(vectors.where(F.col("n") < least).withColumn("square", F.greatest(square, F.lit(1.0))), "word")
+            .repartition("row").groupBy("row").agg(   # small whole numbers are sent, not their sums
+                *(F.sum(F.col(n) / F.sqrt("square")).alias(n) for n in _SUMS),
+                *(F.sum(F.col(n) * F.col(n) / F.col("square")).alias(q) for n, q in zip(_SUMS, _SQUARES, strict=True))))
+    return stored(texts.drop("rare").join(rare, "row", "left").fillna(0.0, [*_SUMS, *_SQUARES])
+                  .mapInArrow(_pool, f"id {id_type}, pooled binary"), "pooled-texts")
 
 
 @dataclass
@@ -147,20 +206,13 @@ def score_quality(docs: DataFrame, labels: DataFrame, threshold: float = 0.3, id
     """
     id_type = docs.schema[id_col].dataType.simpleString()
     docs = docs.select(F.col(id_col).alias("id"), F.col(text_col).cast("string").alias("text"))
-    vectors = word_vectors(docs)
+    pooled = pool_documents(docs)
 
     chosen = (labels.select(F.col(id_col).alias("id"), F.col(label_col).cast("int").alias("label"))
               .where(F.col("label").isin(0, 1) & ~is_held_out(F.col("id"))).dropDuplicates(["id"])
               .orderBy(F.xxhash64("id"), "id").limit(MAX_TRAINING_ROWS))
 
-    def pooled(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            yield pa.RecordBatch.from_arrays(
-                [batch["id"], batch["label"], pa.array([row.tobytes() for row in pool(batch["text"], vectors)],
-                                                       pa.binary())], ["id", "label", "pooled"])
-
-    sample = (docs.join(F.broadcast(chosen), "id").select("id", "label", "text")
-              .mapInArrow(pooled, f"id {id_type}, label int, pooled binary").toPandas().sort_values("id"))
+    sample = pooled.join(F.broadcast(chosen), "id").toPandas().sort_values("id")
     net = None
     if len(sample):
         net = fit_network(np.stack([np.frombuffer(row, np.float32) for row in sample["pooled"]]).astype(float),
@@ -168,10 +220,10 @@ def score_quality(docs: DataFrame, labels: DataFrame, threshold: float = 0.3, id
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            inputs = pool(batch["text"], vectors)
+            inputs = np.frombuffer(b"".join(batch["pooled"].to_pylist()), np.float32).reshape(-1, 2 * DIMENSIONS + 1)
             scores = net.probabilities(inputs) if net else np.full(len(inputs), 0.5)
             yield pa.RecordBatch.from_arrays([batch["id"], pa.array(scores.astype(float))], ["id", "score"])
 
-    return docs.mapInArrow(score, f"id {id_type}, score double").select(
+    return pooled.mapInArrow(score, f"id {id_type}, score double").select(
         F.col("id").alias(id_col), F.coalesce(is_held_out(F.col("id")), F.lit(False)).alias("held_out"), "score",
         (F.col("score") >= threshold).cast("int").alias("predicted"))
