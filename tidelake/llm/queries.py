@@ -1,7 +1,7 @@
 """The operators applied to whole tables, with production parameters.
 
 Each function takes a session and the folder that holds the tables ``documents``,
-``pages`` and ``labels``, and returns one row per document or page.
+``pages``, ``embeddings`` and ``labels``, and returns one row per document, page or vector.
 """
 
 from __future__ import annotations
@@ -10,7 +10,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidelake.llm import (
+    centroid_clusters,
     exact_copies,
+    license_scan,
     line_labels,
     ngram_join,
     packing,
@@ -19,6 +21,7 @@ from tidelake.llm import (
     repeated_passages,
     secret_scan,
     sentencepiece_codec,
+    vector_codes,
     warc,
 )
 
@@ -76,3 +79,18 @@ def texts_without_repeats(spark: SparkSession, folder: str) -> DataFrame:
     """Each text less the 50-word runs that an earlier document has: word counts and a digest of what is left."""
     cut = repeated_passages.remove_repeated_passages(_documents(spark, folder))
     return cut.select("doc_id", "n_words", "n_removed", F.sha2(F.col("kept_text").cast("binary"), 256).alias("kept_sha256"))
+
+
+def compressed_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """A four-byte code for each embedding vector, with 256 entries per codebook."""
+    return vector_codes.compress_vectors(spark.read.parquet(f"{folder}/embeddings.parquet"))
+
+
+def vector_clusters(spark: SparkSession, folder: str) -> DataFrame:
+    """The embedding vectors in eight clusters."""
+    return centroid_clusters.cluster_vectors(spark.read.parquet(f"{folder}/embeddings.parquet"))
+
+
+def licenses(spark: SparkSession, folder: str) -> DataFrame:
+    """The licenses that each text names or quotes."""
+    return license_scan.find_licenses(_documents(spark, folder))

@@ -100,19 +100,22 @@ def segment_hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray,
     return mix(hashes)
 
 
-def split_words(texts: pa.Array, lower: bool = False) -> Words:
-    """Split and hash the words of a batch of texts; ``lower`` hashes A-Z like a-z."""
+def split_words(texts: pa.Array, lower: bool = False, in_word: np.ndarray = _IN_WORD) -> Words:
+    """Split and hash the words of a batch of texts; ``lower`` hashes A-Z like a-z.
+
+    ``in_word`` tells for each of the 256 bytes whether it belongs to words.
+    """
     data, text_starts = text_bytes(texts)
     if not len(data):
         none = np.empty(0, np.int64)
         return Words(data, none, none, np.empty(0, np.uint64), np.zeros(len(texts) + 1, np.int64))
-    in_word = _IN_WORD[data]
+    inside = in_word[data]
     inner = text_starts[(text_starts > 0) & (text_starts < len(data))]
-    joined = in_word[1:] & in_word[:-1]   # joined[i]: bytes i and i + 1 are in one word
+    joined = inside[1:] & inside[:-1]   # joined[i]: bytes i and i + 1 are in one word
     joined[inner - 1] = False
-    first = in_word.copy()
+    first = inside.copy()
     first[1:] &= ~joined
-    last = in_word
+    last = inside
     last[:-1] &= ~joined
     starts, ends = np.flatnonzero(first), np.flatnonzero(last) + 1
 
