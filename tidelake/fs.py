@@ -23,6 +23,12 @@ def exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(jpath))
 
 
+def make_dirs(spark: SparkSession, path: str) -> None:
+    """Create a folder and its parents where they are absent."""
+    fs, jpath = _fs_and_path(spark, path)
+    fs.mkdirs(jpath)
+
+
 def list_names(spark: SparkSession, path: str) -> list[str]:
     """Names of the direct children of a folder; empty when it is absent."""
     fs, jpath = _fs_and_path(spark, path)
