@@ -19,7 +19,6 @@ def test_camel_to_snake(spark, name, expected):
 
 @pytest.mark.parametrize("name,expected", CAMEL)
 def test_snake_to_camel(spark, name, expected):
-    assert names.snake_to_camel(name) == expected
     got = spark.createDataFrame([(name,)], "n string").select(names.snake_to_camel_col("n")).first()[0]
     assert got == expected
 

@@ -9,7 +9,6 @@ lower-cased) and join (``last4digits`` gives ``Last4Digits``).
 
 from __future__ import annotations
 
-import re
 from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame
@@ -39,14 +38,6 @@ def snake_to_camel_col(name: Column | str) -> Column:
     return F.array_join(F.transform(F.split(name, "_"), title), "")
 
 
-def snake_to_camel(name: str) -> str:
-    def title(part: str) -> str:
-        return "".join(run[0].upper() + run[1:].lower() if run[0].isalpha() else run
-                       for run in re.findall(r"[^\W\d_]+|[\W\d_]+", part))
-
-    return "".join(title(part) for part in name.split("_"))
-
-
 def rename_columns(df: DataFrame, convert: Callable[[Column], Column] = camel_to_snake_col) -> DataFrame:
     """Rename every column with ``convert``; names that become equal raise."""
     new_names = df.sparkSession.range(1).select(F.array(*(convert(F.lit(c)) for c in df.columns))).first()[0]
