@@ -36,3 +36,17 @@ def test_batches_are_filled_by_tokens(spark, tmp_path):
         assert got.n_tokens.tolist() == [len(ids) for ids in original.encode(texts)]
         batches = got.groupby("batch").agg(n=("doc_id", "size"), padded=("padded_to", "max"))
         assert ((batches.n * batches.padded <= 16_384) | (batches.n == 1)).all()
+
+
+def test_counts_equal_the_number_of_ids(monkeypatch):
+    data = Path(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model").read_bytes()
+    texts = [*TEXTS, *(f"▁▁ {k} ▁word{k % 97}  x\n" * (k % 7) for k in range(300)), "▁", "end▁"]
+    want = [len(ids) for ids in codec.Codec(data).encode(texts)]
+    monkeypatch.setattr(codec, "CHARS_AT_ONCE", 500)
+    for known in (10, 10_000):
+        monkeypatch.setattr(codec, "MAX_KNOWN_LENGTHS", known)
+        counter = codec.Codec(data)
+        for only_marks in (True, False):
+            counter.only_marks = only_marks
+            assert counter.count(texts).tolist() == want
+    assert codec.Codec(data).count([]).tolist() == [] and codec.Codec(data).count(["", ""]).tolist() == [0, 0]

@@ -11,7 +11,7 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tidelake.llm.sentencepiece_codec import encode_documents
+from tidelake.llm.sentencepiece_codec import count_tokens
 from tidelake.llm.stored import stored
 
 EXACT_BITS = 7            # lengths below 128 are told apart exactly, longer ones to 1 part in 64
@@ -97,5 +97,5 @@ def pack(docs: DataFrame, length: Column, id_col: str = "doc_id", buckets: int =
 
 def pack_texts(docs: DataFrame, model: bytes, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """Pack whole texts by the number of tokens that a SentencePiece model makes of them; see ``pack``."""
-    lengths = encode_documents(docs, model, id_col, text_col).select(id_col, "n_tokens")
-    return pack(stored(lengths, "token-counts"), F.col("n_tokens"), id_col)   # read twice, encoded once
+    lengths = count_tokens(docs, model, id_col, text_col)
+    return pack(stored(lengths, "token-counts"), F.col("n_tokens"), id_col)   # read twice, counted once

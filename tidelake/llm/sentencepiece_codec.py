@@ -19,10 +19,15 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from tokenizers import Regex, Tokenizer, decoders, models, normalizers, pre_tokenizers
+from tokenizers import Encoding, Regex, Tokenizer, decoders, models, normalizers, pre_tokenizers
+
+from tidelake.llm.words import segment_hashes, text_bytes
 
 SPACE = "▁"
-MAX_KNOWN_WORDS = 200_000                    # words remembered by a process at a time
+_MARK = SPACE.encode()
+MAX_KNOWN_WORDS = 200_000                    # words whose ids a process remembers at a time
+MAX_KNOWN_LENGTHS = 4_000_000                # words whose number of ids it remembers, 16 bytes each
+CHARS_AT_ONCE, WORDS_AT_ONCE = 1 << 20, 1 << 14   # worked on together, whatever the batch
 UNIGRAM, BPE = 1, 2                          # model types of the file format
 NORMAL, UNKNOWN, USER_DEFINED, BYTE = 1, 2, 4, 6   # piece types of the file format
 
@@ -121,6 +126,19 @@ def build_tokenizer(model: PieceModel) -> Tokenizer:
     return tokenizer
 
 
+def _slices(texts: list[str]) -> Iterator[list[str]]:
+    """The texts in groups of about ``CHARS_AT_ONCE`` characters; a longer text is a group of its own."""
+    group, chars = [], 0
+    for text in texts:
+        if group and chars + len(text) > CHARS_AT_ONCE:
+            yield group
+            group, chars = [], 0
+        group.append(text)
+        chars += len(text)
+    if group:
+        yield group
+
+
 class Codec:
     """Encodes and decodes texts with one model.
 
@@ -129,23 +147,73 @@ class Codec:
     """
 
     def __init__(self, data: bytes):
-        self.tokenizer = build_tokenizer(parse_model(data))
+        model = parse_model(data)
+        self.tokenizer = build_tokenizer(model)
         self.by_word = self.tokenizer.pre_tokenizer is not None
         self.words = Tokenizer(self.tokenizer.model)
         self.known: dict[str, bytes] = {}
+        self.hashes, self.sizes = np.empty(0, np.uint64), np.empty(0, np.int64)
+        # Without a table of characters, normalising only marks the spaces.
+        self.only_marks = not model.charsmap and not model.remove_extra_whitespaces
+        self.prefix = SPACE if model.add_dummy_prefix else ""
+
+    def _normalise(self, text: str) -> str:
+        if self.only_marks:
+            return text and self.prefix + text.replace(" ", SPACE)
+        return text and self.tokenizer.normalizer.normalize_str(text)
+
+    def _encode_words(self, words: list[str]) -> Iterator[Encoding]:
+        for low in range(0, len(words), WORDS_AT_ONCE):
+            yield from self.words.encode_batch_fast(words[low:low + WORDS_AT_ONCE], add_special_tokens=False)
 
     def encode(self, texts: list[str]) -> list[np.ndarray]:
         """The ids of each text."""
         if not self.by_word:
             return [np.array(e.ids, np.uint32)
                     for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
-        split = [_WORDS.findall(self.tokenizer.normalizer.normalize_str(text)) if text else [] for text in texts]
-        if len(self.known) > MAX_KNOWN_WORDS:
-            self.known.clear()
-        new = list({word for words in split for word in words if word not in self.known})
-        for word, found in zip(new, self.words.encode_batch_fast(new, add_special_tokens=False), strict=True):
-            self.known[word] = np.array(found.ids, np.uint32).tobytes()
-        return [np.frombuffer(b"".join(map(self.known.__getitem__, words)), np.uint32) for words in split]
+        ids = []
+        for group in _slices(texts):
+            split = [_WORDS.findall(self._normalise(text)) for text in group]
+            if len(self.known) > MAX_KNOWN_WORDS:
+                self.known.clear()
+            new = list({word for words in split for word in words if word not in self.known})
+            for word, found in zip(new, self._encode_words(new), strict=True):
+                self.known[word] = np.array(found.ids, np.uint32).tobytes()
+            ids += [np.frombuffer(b"".join(map(self.known.__getitem__, words)), np.uint32) for words in split]
+        return ids
+
+    def count(self, texts: list[str]) -> np.ndarray:
+        """The number of ids of each text: of each distinct word, only its hash and its number are kept."""
+        if not self.by_word:
+            return np.array([len(e) for text in texts
+                             for e in self.tokenizer.encode_batch_fast([text], add_special_tokens=False)], np.int64)
+        return np.concatenate([np.empty(0, np.int64), *map(self._count_group, _slices(texts))])
+
+    def _count_group(self, texts: list[str]) -> np.ndarray:
+        data, bounds = text_bytes(pa.array([self._normalise(text) for text in texts], pa.large_string()))
+        if not len(data):
+            return np.zeros(len(texts), np.int64)
+        mark = np.zeros(len(data) + 3, bool)   # a word starts at the first of a run of marks
+        mark[3:-2] = (data[:-2] == _MARK[0]) & (data[1:-1] == _MARK[1]) & (data[2:] == _MARK[2])
+        begins = mark[3:] & ~mark[:-3]
+        begins[bounds[:-1][np.diff(bounds) > 0]] = True
+        starts = np.flatnonzero(begins)
+        ends = np.append(starts[1:], len(data))
+        words, first, own = np.unique(segment_hashes(data, starts, ends), return_index=True, return_inverse=True)
+
+        at = np.searchsorted(self.hashes, words)
+        missing = np.ones(len(words), bool)
+        inside = at < len(self.hashes)
+        missing[inside] = self.hashes[at[inside]] != words[inside]
+        new = [data[starts[k]:ends[k]].tobytes().decode() for k in first[missing]]
+        sizes = np.fromiter(map(len, self._encode_words(new)), np.int64, len(new))
+        if len(self.hashes) + len(new) > MAX_KNOWN_LENGTHS:
+            self.hashes, self.sizes = words[~missing], self.sizes[at[~missing]]
+            at = np.searchsorted(self.hashes, words)
+        self.hashes, self.sizes = np.insert(self.hashes, at[missing], words[missing]), np.insert(self.sizes, at[missing], sizes)
+        per_word = self.sizes[np.searchsorted(self.hashes, words)][own]
+        totals = np.append(0, np.cumsum(per_word))
+        return np.diff(totals[np.searchsorted(starts, bounds)])
 
     def decode(self, ids: list[np.ndarray]) -> list[str]:
         return self.tokenizer.decode_batch([i.tolist() for i in ids], skip_special_tokens=False)
@@ -186,6 +254,24 @@ def encode_documents(docs: DataFrame, model: bytes, id_col: str = "doc_id", text
     return encoded.withColumnRenamed("id", id_col)
 
 
+def count_tokens(docs: DataFrame, model: bytes, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+    """One row per document with the number of ids of its whole text: ``<id_col>, n_tokens long``.
+
+    The numbers are those of ``encode_documents``, without the ids.
+    """
+    id_type = docs.schema[id_col].dataType.simpleString()
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        codec = load(model)
+        for batch in batches:
+            sizes = codec.count([text or "" for text in batch["text"].to_pylist()])
+            yield pa.RecordBatch.from_arrays([batch["id"], pa.array(sizes)], ["id", "n_tokens"])
+
+    counted = docs.select(F.col(id_col).alias("id"), F.col(text_col).cast("string").alias("text")).mapInArrow(
+        count, f"id {id_type}, n_tokens long")
+    return counted.withColumnRenamed("id", id_col)
+
+
 def decode_documents(encoded: DataFrame, model: bytes, id_col: str = "doc_id") -> DataFrame:
     """The texts of encoded documents: ``<id_col>, text string``; null ids give an empty text."""
     id_type = encoded.schema[id_col].dataType.simpleString()
