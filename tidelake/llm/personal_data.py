@@ -10,11 +10,15 @@ trained on those estimates, decides which candidates are reported.
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from math import prod
 
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
+PIECE = 1024             # code points
+FOLDED_TOGETHER = 128    # a power of two
+
 KINDS = ("email", "ip", "card", "phone", "number")
 LABELERS = ("format", "gazetteer", "context")
 
@@ -53,24 +57,55 @@ def _passes_luhn(value: Column) -> Column:
     return total % 10 == 0
 
 
+def _let(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)``, with the value worked out once however often it is referred to."""
+    return F.transform(F.array(value), use)[0]
+
+
+def _folded_before(values: Column, start: int, fold: Callable[[Column, Column], Column]) -> Column:
+    """For each whole number of an array, the fold of all numbers before it.
+
+    Numbers are folded within blocks and then by block, so the work stays in proportion to the array.
+    """
+    whole = lambda part: F.aggregate(part, F.lit(start), lambda done, value: fold(done, value))
+
+    def by_block(blocks: Column) -> Column:
+        return _let(F.transform(blocks, whole), lambda totals: F.flatten(F.transform(blocks, lambda block, k: _let(
+            whole(F.slice(totals, F.lit(1), k)),
+            lambda base: F.transform(block, lambda _, i: fold(base, whole(F.slice(block, F.lit(1), i))))))))
+
+    return _let(values, lambda all_: _let(F.transform(
+        F.sequence(F.lit(0), F.greatest(F.size(all_) - 1, F.lit(0)).bitwiseAND(-FOLDED_TOGETHER), F.lit(FOLDED_TOGETHER)),
+        lambda low: F.slice(all_, low + 1, F.lit(FOLDED_TOGETHER))), by_block))
+
+
+def _pieces(text: Column) -> Column:
+    """A text in pieces of ``PIECE`` code points, for ``_cut``."""
+    return F.regexp_extract_all(text, F.lit(f"(?s).{{1,{PIECE}}}+"), F.lit(0))
+
+
+def _cut(pieces: Column, start: Column, end: Column) -> Column:
+    """The text from ``start`` to ``end``, without counting code points from its beginning."""
+    first = F.floor(start / PIECE).cast("int")
+    count = F.ceil(end / PIECE).cast("int") - first
+    return F.when(start < end, F.substring(F.array_join(F.slice(pieces, first + 1, F.greatest(count, F.lit(0))), ""),
+                                           start - first * PIECE + 1, end - start)).otherwise("")
+
+
 def _matches(text: Column, pattern: str, kind: str) -> Column:
     """All matches of a pattern with the code points where they start and end.
 
     What lies between the matches gives their positions.
     """
-    found = F.regexp_extract_all(text, F.lit(pattern), F.lit(0))
-    gaps = F.slice(F.split(text, pattern, -1), F.lit(1), F.size(found))
-    start = "named_struct('at', 0, 'spans', cast(array() as array<struct<kind:string,start:int,end:int,value:string>>))"
-    return F.aggregate(
-        F.zip_with(gaps, found, lambda gap, value: F.struct(F.char_length(gap).alias("gap"), value.alias("value"))),
-        F.expr(start),
-        lambda done, m: F.struct(
-            (done["at"] + m["gap"] + F.char_length(m["value"])).alias("at"),
-            F.concat(done["spans"], F.array(F.struct(
-                F.lit(kind).alias("kind"), (done["at"] + m["gap"]).alias("start"),
-                (done["at"] + m["gap"] + F.char_length(m["value"])).alias("end"), m["value"].alias("value"))))
-            .alias("spans")),
-        lambda done: done["spans"])
+    def place(found: Column) -> Column:
+        gaps = F.transform(F.slice(F.split(text, pattern, -1), F.lit(1), F.size(found)), F.char_length)
+        return _let(gaps, lambda gaps: _let(
+            _folded_before(F.zip_with(gaps, found, lambda gap, value: gap + F.char_length(value)), 0, Column.__add__),
+            lambda before: F.transform(found, lambda value, i: F.struct(
+                F.lit(kind).alias("kind"), (before[i] + gaps[i]).alias("start"),
+                (before[i] + gaps[i] + F.char_length(value)).alias("end"), value.alias("value")))))
+
+    return _let(F.regexp_extract_all(text, F.lit(pattern), F.lit(0)), place)
 
 
 def _spans(text: Column) -> Column:
@@ -96,12 +131,12 @@ def _cell(span: Column) -> Column:
                        F.least(F.length(F.regexp_replace(span["value"], "[^ ().-]", "")), F.lit(6)))
 
 
-def _votes(text: Column, span: Column) -> list[Column]:
+def _votes(pieces: Column, span: Column) -> list[Column]:
     exact = (span["kind"] != "number") | span["value"].rlike(r"^(?:[0-9]{3}-[0-9]{2}-[0-9]{4}|\(?[0-9]{3}\)?[ -][0-9]{3}-[0-9]{4})$")
     known = F.lit(False)
     for kind, pattern in KNOWN.items():
         known = known | ((span["kind"] == kind) & span["value"].rlike(pattern))
-    before = F.substring(text, F.greatest(span["start"] - 29, F.lit(1)), F.least(span["start"], F.lit(30)))
+    before = _cut(pieces, F.greatest(span["start"] - 30, F.lit(0)), span["start"])
     return [exact, known, before.rlike(CONTEXT)]
 
 
@@ -136,16 +171,33 @@ def estimate(patterns: list[Row], rounds: int = 50) -> tuple[dict[str, tuple[flo
 
 def _reported(docs: DataFrame, text_col: str, threshold: float) -> Column:
     """A column with the spans to report; counts the votes on all spans of ``docs`` first."""
-    text = F.col(text_col).cast("string")
-    spans = docs.select(text.alias("text"), F.explode(_spans(text)).alias("span"))
-    patterns = (spans.select(_cell(F.col("span")).alias("cell"), F.array(*_votes(F.col("text"), F.col("span"))).alias("votes"))
-                .groupBy("cell", "votes").agg(F.count("*").alias("n")).collect())
+    text = F.coalesce(F.col(text_col).cast("string"), F.lit(""))
+    votes = _let(_spans(text), lambda spans: F.when(F.size(spans) > 0, _let(_pieces(text), lambda pieces: F.transform(
+        spans, lambda s: F.struct(_cell(s).alias("cell"), F.array(*_votes(pieces, s)).alias("votes"))))))
+    patterns = docs.select(F.explode(votes).alias("vote")).groupBy("vote.cell", "vote.votes").agg(F.count("*").alias("n")).collect()
     _, cells = estimate(sorted(patterns, key=lambda r: (r["cell"], r["votes"])))
     accepted = F.array(*(F.lit(cell) for cell, p in cells.items() if p >= threshold and cell.startswith("number")),
                        F.lit("none"))
-    found = _spans(text)
-    covered = lambda s: F.exists(found, lambda b: (b["kind"] != "number") & (b["start"] < s["end"]) & (s["start"] < b["end"]))
-    return F.filter(found, lambda s: (s["kind"] != "number") | (F.array_contains(accepted, _cell(s)) & ~covered(s)))
+    fixed = lambda s: s["kind"] != "number"
+    return _let(_spans(text), lambda found: F.when(F.exists(found, lambda s: ~fixed(s)), F.concat(
+        F.filter(found, fixed), F.filter(_uncovered(found), lambda s: F.array_contains(accepted, _cell(s))))).otherwise(found))
+
+
+def _uncovered(found: Column) -> Column:
+    """The loose candidates that no span of a fixed format overlaps, by start."""
+    far = (1 << 31) - 1
+    fixed = lambda s: s["kind"] != "number"
+
+    def apart(spans: Column) -> Column:
+        ends = _folded_before(F.transform(spans, lambda s: F.when(fixed(s), s["end"]).otherwise(0)), 0, F.greatest)
+        starts = F.reverse(_folded_before(
+            F.reverse(F.transform(spans, lambda s: F.when(fixed(s), s["start"]).otherwise(far))), far, F.least))
+        return _let(ends, lambda ends: _let(starts, lambda starts: F.filter(
+            spans, lambda s, i: ~fixed(s) & (ends[i] <= s["start"]) & (s["end"] <= starts[i]))))
+
+    in_order = F.array_sort(F.transform(found, lambda s: F.struct(s["start"].alias("start"), s["end"].alias("end"), s["kind"].alias("kind"), s["value"].alias("value"))))
+    return F.transform(_let(in_order, apart), lambda s: F.struct(
+        s["kind"].alias("kind"), s["start"].alias("start"), s["end"].alias("end"), s["value"].alias("value")))
 
 
 def _count(spans: Column, kind: str) -> Column:
@@ -173,12 +225,17 @@ def find_personal_data(docs: DataFrame, id_col: str = "doc_id", text_col: str =
 
 def mask_personal_data(docs: DataFrame, text_col: str = "text", threshold: float = 0.5) -> DataFrame:
     """The documents with each span replaced by its kind, as in ``[EMAIL]``; null texts stay null."""
-    spans = F.array_sort(F.transform(_reported(docs, text_col, threshold), lambda s: F.struct(s["start"], s["end"], s["kind"])))
     text = F.col(text_col)
-    masked = F.aggregate(
-        spans, F.struct(F.lit(0).alias("at"), F.lit("").alias("out")),
-        lambda done, s: F.when(s["start"] < done["at"], F.struct(F.greatest(done["at"], s["end"]).alias("at"), done["out"].alias("out")))
-        .otherwise(F.struct(s["end"].alias("at"), F.concat(
-            done["out"], F.substring(text, done["at"] + 1, s["start"] - done["at"]), F.lit("["), F.upper(s["kind"]), F.lit("]")).alias("out"))),
-        lambda done: F.concat(done["out"], F.substring(text, done["at"] + 1, F.char_length(text))))
-    return docs.withColumn(text_col, F.when(F.size(spans) > 0, masked).otherwise(text))
+    spans = F.array_sort(F.transform(_reported(docs, text_col, threshold), lambda s: F.struct(
+        s["start"].alias("start"), s["end"].alias("end"), s["kind"].alias("kind"))))
+
+    def masked(spans: Column, pieces: Column, reached: Column) -> Column:
+        """Each span's kind after the text before it; a span that overlaps the ones before adds nothing."""
+        parts = F.transform(spans, lambda s, i: F.when(s["start"] >= reached[i], F.concat(
+            _cut(pieces, reached[i], s["start"]), F.lit("["), F.upper(s["kind"]), F.lit("]"))).otherwise(""))
+        rest = _cut(pieces, F.array_max(F.transform(spans, lambda s: s["end"])), F.char_length(text))
+        return F.concat(F.array_join(parts, ""), rest)
+
+    return docs.withColumn(text_col, _let(spans, lambda spans: F.when(F.size(spans) > 0, _let(_pieces(text), lambda pieces: _let(
+        _folded_before(F.transform(spans, lambda s: s["end"]), 0, F.greatest),
+        lambda reached: masked(spans, pieces, reached)))).otherwise(text)))
