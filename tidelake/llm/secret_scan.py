@@ -25,12 +25,14 @@ _ASSIGN = re.compile(r"""(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x
 _ACCESS = re.compile("AKIA[A-Z0-9]+")
 _HEX = re.compile("[0-9a-f]{24,}")   # a run of 24 or more is found whole, from its first digit
 
-# A type between a name and its literal: str, Optional[str], string | null, String?, &'static str
-_TYPE = r"""&?(?:'\w{1,40}\x20)?[A-Za-z_][\w.:]{0,80}(?:[<\[][^=\n"`]{0,80}[>\]])?[?!]?"""
-_TYPED = rf"""[?!]?[\x20\t]*:[\x20\t]*(?P<type>{_TYPE}(?:\x20?[|&]\x20?{_TYPE}){{0,4}})(?=[\x20\t]*=[\x20\t]*["'`]|[\x20\t]+=[\x20\t]+[A-Za-z_])"""
+# A type between a name and its literal: str, Optional[str], string | null, String?, &'static str. What is in
+# brackets may hold anything but a further declaration. All loops are possessive and no two of them can start
+# in one run of word characters, so the time grows with the text, however long names and types are.
+_TYPE = r"""&?(?:'\w++\x20)?[A-Za-z_][\w.:]*+(?:[<\[](?:[^=:\n"`{]|::|\{[^{}=\n"`]*+\})*+)?[?!]?"""
+_TYPED = rf"""[?!]?[\x20\t]*+:[\x20\t]*+(?P<type>{_TYPE}(?:\x20?[|&]\x20?{_TYPE})*+)(?=[\x20\t]*+=[\x20\t]*+["'`]|(?:[\x20\t]++|(?<=[\x20\t]))=[\x20\t]+[A-Za-z_])"""
 # name = "literal", "name": 'literal', NAME=literal, name = other.name, name: type = "literal"
-_PAIR = re.compile(rf"""(?P<name>[A-Za-z_][\w.-]{{0,80}}+)(?:{_TYPED}|["']?)[\x20\t]*(?::=|=>|[:=])[\x20\t]*"""
-                   r"""(?:(?P<quote>["'`])(?P<text>[^"'`\n]*)(?P=quote)|(?P<other>[A-Za-z_][\w.]*)(?![\w/+=-])|(?P<bare>[^\s"'`,;(){}\[\]]+))""",
+_PAIR = re.compile(rf"""(?<![\w.-])[0-9.-]*+(?P<name>[A-Za-z_][\w.-]*+)(?:{_TYPED}|["']?)[\x20\t]*+(?::=|=>|[:=])[\x20\t]*+"""
+                   r"""(?:(?P<quote>["'`])(?P<text>[^"'`\n]*+)(?P=quote)|(?P<other>[A-Za-z_][\w.]*+)(?![\w/+=-])|(?P<bare>[^\s"'`,;(){}\[\]]++))""",
                    re.ASCII)
 # How strongly a part of a name says that its value is secret.
 NAME_WEIGHTS = {
