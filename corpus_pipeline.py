@@ -3,6 +3,10 @@
 Each stage takes ``(spark, docs, folder)`` and returns a DataFrame, which is written as
 Parquet and read again as the next stage's documents. All stages but the last return the
 columns they were given.
+
+Null and empty texts fail the quality rules. Of rows with equal texts one stays, whatever their
+ids, and an empty table stays empty. Each stage sets the library's session defaults, which bound the
+memory of Python workers.
 """
 
 from __future__ import annotations
@@ -16,30 +20,36 @@ from tidelake.llm.packing import pack_texts
 from tidelake.llm.personal_data import mask_personal_data
 from tidelake.llm.sentencepiece_codec import default_model
 from tidelake.llm.stored import stored
+from tidelake.session import apply_defaults
 
 
 def quality_rules(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Drop documents that are too short, repeat themselves or are mostly boilerplate."""
+    apply_defaults(spark)
     return keep_content(docs)
 
 
 def exact_dedup(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Keep one document of each text."""
+    apply_defaults(spark)
     return drop_exact_copies(docs)
 
 
 def near_dedup(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Keep one document of each class that shares 80% of its five-word shingles."""
+    apply_defaults(spark)
     return drop_similar(docs)
 
 
 def personal_data(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Replace personal data by its kind."""
+    apply_defaults(spark)
     return mask_personal_data(docs)
 
 
 def packing(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Put every document into a batch of texts with a similar number of tokens."""
+    apply_defaults(spark)
     return pack_texts(docs, default_model())
 
 

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from tidelake.llm.license_texts import NOTICES, PHRASES
 from tidelake.llm.stored import stored
-from tidelake.llm.words import Words, split_words, window_hashes
+from tidelake.llm.words import Words, small_batches, split_words, window_hashes
 
 RUN = 3                 # words that are looked up together; no phrase is shorter
 GAP = 4                 # diagonals this near to each other belong to one copy of a notice
@@ -57,7 +57,7 @@ def _template_runs(spark: SparkSession) -> DataFrame:
 
 
 def _text_runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
+    for batch in small_batches(batches):
         text, place, run = _runs(_split(batch["text"]))
         for low in range(0, len(run), RUNS_AT_ONCE):
             part = slice(low, low + RUNS_AT_ONCE)
@@ -111,7 +111,7 @@ def _compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Compare each text with the templates at the places that were voted for."""
     templates = _split(pa.array([text for _, _, text in _TEMPLATES]))
     spelled = [_spell(templates, *templates.offsets[k:k + 2]) for k in range(len(_TEMPLATES))]
-    for batch in batches:
+    for batch in small_batches(batches):
         words, rows = _split(batch["text"]), []
         for (first, end), places in zip(zip(words.offsets[:-1], words.offsets[1:], strict=True), batch["places"].to_pylist(), strict=True):
             phrases, notices, score = [], [], 0.0

@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tidelake.llm.words import mix, segment_hashes, split_words, text_bytes, window_hashes
+from tidelake.llm.words import mix, segment_hashes, small_batches, split_words, text_bytes, window_hashes
 
 BOILERPLATE, CONTENT = 0, 1
 LINE_FEATURES = ("bias", "symbols per word", "capitals", "exclamation", "digits", "repeated phrases",
@@ -197,7 +197,7 @@ def judge_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
     id_type = docs.schema[id_col].dataType.simpleString()
 
     def judge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in small_batches(batches):
             lines = describe_lines(batch["text"])
             yield pa.RecordBatch.from_arrays(
                 [batch["id"], *(pa.array(c) for c in (
@@ -216,7 +216,7 @@ def keep_content(docs: DataFrame, text_col: str = "text", model: LineModel = DEF
                  max_repeat_percent: int = 50, min_content_share: float = 0.5) -> DataFrame:
     """The documents that ``judge_lines`` keeps, with all their columns and without a shuffle."""
     def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in small_batches(batches, text_col):
             lines = describe_lines(batch[text_col])
             kept = _verdicts(lines, model, min_words, max_repeat_percent, min_content_share)[1]
             yield batch.filter(pa.array(kept))

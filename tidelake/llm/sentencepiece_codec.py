@@ -21,12 +21,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Encoding, Regex, Tokenizer, decoders, models, normalizers, pre_tokenizers
 
-from tidelake.llm.words import segment_hashes, text_bytes
+from tidelake.llm.words import segment_hashes, small_batches, text_bytes
 
 SPACE = "▁"
 _MARK = SPACE.encode()
 MAX_KNOWN_WORDS = 200_000                    # words whose ids a process remembers at a time
-MAX_KNOWN_LENGTHS = 4_000_000                # words whose number of ids it remembers, 16 bytes each
+MAX_KNOWN_LENGTHS = 1_000_000                # words whose number of ids it remembers, 16 bytes each
 CHARS_AT_ONCE, WORDS_AT_ONCE = 1 << 20, 1 << 14   # worked on together, whatever the batch
 UNIGRAM, BPE = 1, 2                          # model types of the file format
 NORMAL, UNKNOWN, USER_DEFINED, BYTE = 1, 2, 4, 6   # piece types of the file format
@@ -241,7 +241,7 @@ def encode_documents(docs: DataFrame, model: bytes, id_col: str = "doc_id", text
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         codec = load(model)
-        for batch in batches:
+        for batch in small_batches(batches):
             found = codec.encode([text or "" for text in batch["text"].to_pylist()])
             sizes = np.array([len(ids) for ids in found], np.int64)
             values = pa.array(np.concatenate([np.empty(0, np.uint32), *found]).view(np.int32))
@@ -263,7 +263,7 @@ def count_tokens(docs: DataFrame, model: bytes, id_col: str = "doc_id", text_col
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         codec = load(model)
-        for batch in batches:
+        for batch in small_batches(batches):
             sizes = codec.count([text or "" for text in batch["text"].to_pylist()])
             yield pa.RecordBatch.from_arrays([batch["id"], pa.array(sizes)], ["id", "n_tokens"])
 

@@ -8,6 +8,7 @@ and depend only on the word's bytes, not on the text, the task or the process.
 
 from __future__ import annotations
 
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 from functools import lru_cache
 
@@ -17,6 +18,8 @@ import pyarrow.compute as pc
 
 WHITE_SPACE = b"\x20\x09\x0a\x0b\x0c\x0d"
 
+BATCH_BYTES = 1 << 22   # bytes of text that are worked on together
+
 _PIECE = 1 << 16  # bytes hashed at a time; the working arrays stay in the CPU cache
 _BASE = 0x9E3779B97F4A7C15 | 5
 _INVERSE = pow(_BASE, -1, 1 << 64)
@@ -65,6 +68,21 @@ def text_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return data[offsets[0]:offsets[-1]], offsets - offsets[0]
 
 
+def small_batches(batches: Iterable[pa.RecordBatch], text_col: str = "text") -> Iterator[pa.RecordBatch]:
+    """The same rows with about ``BATCH_BYTES`` of text at a time, however large the session's batches are.
+
+    The working arrays of a task are many times as large as its texts. A longer text comes alone.
+    """
+    for batch in batches:
+        ends = np.cumsum(pc.fill_null(pc.binary_length(batch[text_col]), 0).to_numpy(zero_copy_only=False), dtype=np.int64)
+        low = 0
+        while low < len(batch):
+            done = ends[low - 1] if low else 0
+            high = max(low + 1, int(np.searchsorted(ends, done + BATCH_BYTES, side="right")))
+            yield batch.slice(low, high - low)
+            low = high
+
+
 @dataclass(frozen=True)
 class Words:
     """The words of a batch of texts; text d holds words offsets[d] to offsets[d + 1]."""
