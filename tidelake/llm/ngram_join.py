@@ -19,6 +19,7 @@ The search is exact and works in four steps.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 
 import numpy as np
@@ -257,6 +258,21 @@ def _links(found: list[tuple], id_type: pa.DataType) -> pa.RecordBatch:
                                       ["a", "b", "hub", "deal", "unlike"])
 
 
+def _with_peers(routes: DataFrame, members: DataFrame, percent: int) -> DataFrame:
+    """The routes whose set has another of a similar size at its hub, so that a link is possible at all.
+
+    Sizes of similar sets are in the same band or in neighbouring ones. Only the ends of each band
+    are compared, so a busy hub is not gathered, and no text has been read yet.
+    """
+    band = F.floor(F.log("n_shingles") / math.log(101 / percent))   # a little wider than needed, for rounding
+    hubs = routes.select("hub").distinct().join(members, F.col("hub") == F.col("member")).select("hub", "id", "n_shingles")
+    bands = routes.unionByName(hubs).groupBy("hub", band.alias("band")).agg(F.min("id").alias("low"), F.max("id").alias("high"))
+    near = (bands.withColumn("band", F.explode(F.array(F.col("band") - 1, F.col("band"), F.col("band") + 1)))
+            .groupBy("hub", "band").agg(F.min("low").alias("low"), F.max("high").alias("high")))
+    return (routes.withColumn("band", band).join(near, ["hub", "band"]).where("low != id or high != id")
+            .select(*routes.columns))
+
+
 def similar_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
                       words_per_shingle: int = 5, percent: int = 80) -> DataFrame:
     """One row per document with its class of near duplicates.
@@ -277,8 +293,9 @@ def similar_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
     members = described.where("n_shingles > 0 and id is not null").groupBy("member").agg(
         F.min("id").alias("id"), F.first("n_shingles").alias("n_shingles"))
 
-    routes = (_routes(docs.where("id is not null"), words_per_shingle, percent)
-              .join(members, "member").select("hub", "id", "n_shingles"))
+    routes = stored(_with_peers(
+        _routes(docs.where("id is not null"), words_per_shingle, percent).join(members, "member").select("hub", "id", "n_shingles"),
+        members, percent), "routes")
     deals = routes.groupBy("hub").agg(F.ceil(F.sum("n_shingles") / SHINGLES_PER_TASK).alias("deals"))
     hubs = (deals.join(members, deals["hub"] == members["member"])
             .select("hub", "id", F.lit(HUB).alias("role"), F.explode(F.sequence(F.lit(0), F.col("deals") - 1)).alias("deal")))
