@@ -21,7 +21,7 @@ from tidelake.schemas import LOG_SCHEMA, REFINED_CHANGE_KEY
 from tidelake.session import new_work_dir
 from tidelake.sources.files import stream_source_path, table_path
 from tidelake.sources.log import topic_stream_scan as open_topic_stream
-from tidelake.streaming import sinks
+from tidelake.streaming import named, sinks
 
 REFINED_FEED = "refined_feed"
 DAILY_KEYS = ["clientId", "transaction_date"]
@@ -138,14 +138,17 @@ def _refined(spark: SparkSession, tables_dir: str) -> DataFrame:
     return refined_feed_stream(spark, table_path(tables_dir, REFINED_FEED))
 
 
+def _named(job: str) -> str:
+    return f"{job}_{uuid.uuid4().hex[:12]}"
+
+
 def client_daily_mart(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The streaming client-day mart after all of the refined feed has been read."""
-    work = new_work_dir(spark, "client_daily_mart")
-    query = start_client_daily_mart(_refined(spark, tables_dir), f"{work}/curated/client_daily",
-                                    f"{work}/_checkpoints/mart", trigger=sinks.AVAILABLE_NOW)
-    sinks.run_to_end(query)
-    schema = "clientId string, transaction_date date, payments bigint, amount double"
-    return sinks.read_latest_version(spark, f"{work}/curated/client_daily", _schema(spark, schema))
+    """The streaming client-day mart, a named table, after all of the refined feed has been read."""
+    work, name = new_work_dir(spark, "client_daily_mart"), _named("client_daily_mart")
+    result = weighted_daily(_refined(spark, tables_dir), DAILY_KEYS, "transaction_homeAmount")
+    sinks.run_to_end(named.start_update_table(result, name, f"{work}/curated/client_daily", f"{work}/_checkpoints/mart",
+                                              DAILY_KEYS, keep=F.col("payments") != 0, trigger=sinks.AVAILABLE_NOW))
+    return spark.table(name).select(*result.columns)
 
 
 def merchant_daily_mart(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -170,22 +173,20 @@ def mart_incremental(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def stream_complete_sink(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Rows per client of the refined feed, through a complete-output sink."""
-    work = new_work_dir(spark, "stream_complete_sink")
-    query = start_rows_per_client(_refined(spark, tables_dir), f"{work}/table", f"{work}/_checkpoints/q",
-                                  trigger=sinks.AVAILABLE_NOW)
-    sinks.run_to_end(query)
-    return sinks.read_latest_version(spark, f"{work}/table", _schema(spark, "clientId string, rows bigint"))
+    """Rows per client of the refined feed, in a named table that each trigger replaces."""
+    work, name = new_work_dir(spark, "stream_complete_sink"), _named("rows_per_client")
+    counts = _refined(spark, tables_dir).groupBy("clientId").agg(F.count(F.lit(1)).alias("rows"))
+    sinks.run_to_end(named.start_complete_table(counts, name, work, f"{work}/_checkpoints/q", trigger=sinks.AVAILABLE_NOW))
+    return spark.table(name)
 
 
 def stream_update_sink(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Rows per client and day of the refined feed, through an update-output (upsert) sink."""
-    work = new_work_dir(spark, "stream_update_sink")
-    query = start_rows_per_client_day(_refined(spark, tables_dir), f"{work}/table", f"{work}/_checkpoints/q",
-                                      DAILY_KEYS, trigger=sinks.AVAILABLE_NOW)
-    sinks.run_to_end(query)
-    return sinks.read_latest_version(spark, f"{work}/table",
-                                     _schema(spark, "clientId string, transaction_date date, rows bigint"))
+    """Rows per client and day of the refined feed, in a named table into which each trigger upserts."""
+    work, name = new_work_dir(spark, "stream_update_sink"), _named("rows_per_client_day")
+    counts = _refined(spark, tables_dir).groupBy(*DAILY_KEYS).agg(F.count(F.lit(1)).alias("rows"))
+    sinks.run_to_end(named.start_update_table(counts, name, f"{work}/table", f"{work}/_checkpoints/q", DAILY_KEYS,
+                                              trigger=sinks.AVAILABLE_NOW))
+    return spark.table(name).select(*counts.columns)
 
 
 def _log_to_table(spark: SparkSession, log_stream: DataFrame, work: str, restarts: int = 1) -> DataFrame:
