@@ -25,7 +25,7 @@ from tidelake.llm.words import segment_hashes, small_batches, text_bytes
 
 SPACE = "▁"
 _MARK = SPACE.encode()
-MAX_KNOWN_WORDS = 200_000                    # words whose ids a process remembers at a time
+MAX_KNOWN_WORDS = 500_000                    # words whose ids a process remembers at a time
 MAX_KNOWN_LENGTHS = 1_000_000                # words whose number of ids it remembers, 16 bytes each
 CHARS_AT_ONCE, WORDS_AT_ONCE = 1 << 20, 1 << 14   # worked on together, whatever the batch
 UNIGRAM, BPE = 1, 2                          # model types of the file format
