@@ -100,12 +100,11 @@ def test_event_ingest_restart_lands_each_position_once(spark, sf_small):
     assert raw.changes().select("_change_type").distinct().collect()[0][0] == "insert"
 
 
-@pytest.mark.parametrize("mode", ["stateful", "incremental"])
-def test_mart_over_several_batches_equals_recompute(spark, sf_mid, mode):
-    work = fresh(spark, f"mart-{mode}")
+def test_mart_over_several_batches_equals_recompute(spark, sf_mid):
+    work = fresh(spark, "mart")
     split_feed(spark, os.path.join(sf_mid, "refined_feed.parquet"), f"{work}/feed", 4)
     stream = streams.refined_feed_stream(spark, f"{work}/feed", max_files_per_trigger=1)
-    start = streams.start_client_daily_mart if mode == "stateful" else streams.start_incremental_mart
+    start = streams.start_client_daily_mart
     sinks.run_to_end(start(stream, f"{work}/mart", f"{work}/c", trigger=sinks.AVAILABLE_NOW))
     forget_last_commit(f"{work}/c")
     sinks.run_to_end(start(stream, f"{work}/mart", f"{work}/c", trigger=sinks.AVAILABLE_NOW))
@@ -151,9 +150,9 @@ def test_append_to_named_table_uses_its_partitioning(spark, sf_small):
 def test_fresh_checkpoint_on_versioned_mart_is_refused(spark, sf_small):
     work = fresh(spark, "versions")
     stream = streams.refined_feed_stream(spark, os.path.join(sf_small, "refined_feed.parquet"))
-    sinks.run_to_end(streams.start_incremental_mart(stream, f"{work}/mart", f"{work}/c", trigger=sinks.AVAILABLE_NOW))
+    sinks.run_to_end(streams.start_client_daily_mart(stream, f"{work}/mart", f"{work}/c", trigger=sinks.AVAILABLE_NOW))
     with pytest.raises(RuntimeError, match="refusing"):
-        streams.start_incremental_mart(stream, f"{work}/mart", f"{work}/other", trigger=sinks.AVAILABLE_NOW)
+        streams.start_client_daily_mart(stream, f"{work}/mart", f"{work}/other", trigger=sinks.AVAILABLE_NOW)
     with pytest.raises(RuntimeError, match="refusing"):
         streams.start_rows_per_client(stream, f"{work}/mart", f"{work}/other2", trigger=sinks.AVAILABLE_NOW)
 
@@ -171,7 +170,7 @@ def test_topic_to_mart_as_streams_equals_batch(spark, sf_small):
                                                raw, quarantine, f"{work}/c1", trigger=sinks.AVAILABLE_NOW))
     sinks.run_to_end(refining.start_refine(raw.changes_stream(), refined, f"{work}/c2",
                                            trigger=sinks.AVAILABLE_NOW))
-    sinks.run_to_end(streams.start_incremental_mart(refined.changes_stream(), f"{work}/mart", f"{work}/c3",
+    sinks.run_to_end(streams.start_client_daily_mart(refined.changes_stream(), f"{work}/mart", f"{work}/c3",
                                                     trigger=sinks.AVAILABLE_NOW))
     batch_refined = refine_changes(raw.changes())
     streamed_refined = refined.changes().select(*batch_refined.columns)

@@ -10,18 +10,18 @@ processing-time trigger.
 from __future__ import annotations
 
 import uuid
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tidelake import fs
 from tidelake.operators import marts
 from tidelake.plans import topics
-from tidelake.schemas import LOG_SCHEMA, REFINED_CHANGE_KEY
+from tidelake.schemas import LOG_SCHEMA, REFINED_CHANGE_KEY, REFINED_POSITION
 from tidelake.session import new_work_dir
 from tidelake.sources.files import stream_source_path, table_path
 from tidelake.sources.log import topic_stream_scan as open_topic_stream
 from tidelake.streaming import named, sinks
+from tidelake.streaming.running import RunningMart, Source
 
 REFINED_FEED = "refined_feed"
 DAILY_KEYS = ["clientId", "transaction_date"]
@@ -72,50 +72,31 @@ def start_merchant_daily_mart(refined_stream: DataFrame, mart_path: str, checkpo
     return sinks.start_complete(result, mart_path, checkpoint, trigger=trigger, keep=F.col("payments") != 0)
 
 
-def merge_deltas(current: DataFrame, deltas: DataFrame, keys: list[str]) -> DataFrame:
-    """Add per-key deltas (payments, exact amount) to a mart; drop keys whose count is 0."""
-    condition = sinks.null_safe_key_match(current, deltas, keys)
-    joined = current.alias("c").join(deltas.alias("d"), condition, "full_outer")
-    key_cols = [F.coalesce(F.col(f"c.`{k}`"), F.col(f"d.`{k}`")).alias(k) for k in keys]
-    payments = (F.coalesce(F.col("c.payments"), F.lit(0)) + F.coalesce(F.col("d.payments"), F.lit(0)))
-    amount = (F.coalesce(F.col("c.amount").cast(marts.MONEY_SUM), F.lit(0))
-              + F.coalesce(F.col("d._amount_exact"), F.lit(0))).cast(marts.MONEY_SUM)
-    merged = joined.select(*key_cols, payments.cast("bigint").alias("payments"),
-                           amount.cast("double").alias("amount"))
-    return merged.where(F.col("payments") != 0)
+def position_slot() -> Column:
+    """The range of log offsets that a refined change belongs to."""
+    return F.concat_ws("-", "_kafka_partition", F.floor(F.col("_kafka_offset") / named.OFFSETS_PER_RANGE))
 
 
-def start_incremental_mart(refined_stream: DataFrame, mart_path: str, checkpoint: str, *,
+def start_incremental_mart(refined_stream: DataFrame, name: str, root: str, checkpoint: str, *,
                            keys: list[str] | None = None, amount_col: str = "transaction_homeAmount",
                            trigger: str | None = sinks.DEFAULT_TRIGGER) -> StreamingQuery:
-    """Apply each micro-batch's weighted sums to the mart table.
+    """Keep payments and amount per group current in the named mart, from each micro-batch's changes alone.
 
-    Changes repeated across batches are dropped by streaming de-duplication;
-    the mart itself keeps no state beyond the table. Each batch writes one new
-    mart version named by its batch id, so a batch replayed after a restart
-    finds its version and applies nothing twice.
+    A change counts once however late it is repeated, and the stream itself keeps no state. Groups without
+    payments are hidden; what their amounts came to still counts when payments return.
     """
     keys = keys or DAILY_KEYS
-    distinct = distinct_changes_stream(refined_stream)
-    spark = refined_stream.sparkSession
-    key_types = {f.name: f.dataType for f in refined_stream.schema.fields}
-    mart_schema = spark.createDataFrame([], ", ".join(
-        [f"`{k}` {key_types[k].simpleString()}" for k in keys] + ["payments bigint", "amount double"])).schema
-
-    def apply(batch: DataFrame, batch_id: int) -> None:
-        session = batch.sparkSession
-        batch = sinks.consumed(batch)
-        try:
-            if fs.exists(session, sinks.version_path(mart_path, batch_id)):
-                return
-            deltas = marts.sum_weighted(marts.weighted_measures(batch, amount_col), keys)
-            current = sinks.read_latest_version(session, mart_path, mart_schema)
-            sinks.write_version(merge_deltas(current, deltas, keys), mart_path, batch_id)
-        finally:
-            batch.unpersist()
-
-    sinks.refuse_fresh_checkpoint_on_versions(spark, checkpoint, mart_path)
-    return sinks.start_batches(distinct, checkpoint, apply, trigger=trigger)
+    groups = ", ".join(f"`{k}` {refined_stream.schema[k].dataType.simpleString()}" for k in keys)
+    mart = RunningMart(refined_stream.sparkSession, name, root, groups, f"payments bigint, amount {marts.MONEY_SUM}",
+                       "sum(payments) AS payments, CAST(sum(amount) AS DOUBLE) AS amount", "sum(payments) <> 0").create()
+
+    def totals(changes: DataFrame) -> DataFrame:
+        summed = marts.sum_weighted(marts.weighted_measures(changes, amount_col), keys)
+        return summed.withColumnRenamed("_amount_exact", "amount")
+
+    columns = list(dict.fromkeys([*REFINED_CHANGE_KEY, *keys, amount_col]))
+    source = Source("changes", columns, REFINED_CHANGE_KEY, REFINED_POSITION, position_slot(), totals)
+    return mart.start(refined_stream, source, checkpoint, trigger=trigger)
 
 
 def start_rows_per_client(refined_stream: DataFrame, table: str, checkpoint: str, *,
@@ -142,13 +123,16 @@ def _named(job: str) -> str:
     return f"{job}_{uuid.uuid4().hex[:12]}"
 
 
+def _incremental(spark: SparkSession, tables_dir: str, job: str) -> DataFrame:
+    work, name = new_work_dir(spark, job), _named(job)
+    sinks.run_to_end(start_incremental_mart(_refined(spark, tables_dir), name, work, f"{work}/_checkpoints/mart",
+                                            trigger=sinks.AVAILABLE_NOW))
+    return spark.table(name)
+
+
 def client_daily_mart(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The streaming client-day mart, a named table, after all of the refined feed has been read."""
-    work, name = new_work_dir(spark, "client_daily_mart"), _named("client_daily_mart")
-    result = weighted_daily(_refined(spark, tables_dir), DAILY_KEYS, "transaction_homeAmount")
-    sinks.run_to_end(named.start_update_table(result, name, f"{work}/curated/client_daily", f"{work}/_checkpoints/mart",
-                                              DAILY_KEYS, keep=F.col("payments") != 0, trigger=sinks.AVAILABLE_NOW))
-    return spark.table(name).select(*result.columns)
+    return _incremental(spark, tables_dir, "client_daily_mart")
 
 
 def merchant_daily_mart(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -164,12 +148,7 @@ def merchant_daily_mart(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def mart_incremental(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The client-day mart kept by adding each micro-batch's changes to the table."""
-    work = new_work_dir(spark, "mart_incremental")
-    query = start_incremental_mart(_refined(spark, tables_dir), f"{work}/curated/client_daily",
-                                   f"{work}/_checkpoints/mart", trigger=sinks.AVAILABLE_NOW)
-    sinks.run_to_end(query)
-    schema = "clientId string, transaction_date date, payments bigint, amount double"
-    return sinks.read_latest_version(spark, f"{work}/curated/client_daily", _schema(spark, schema))
+    return _incremental(spark, tables_dir, "mart_incremental")
 
 
 def stream_complete_sink(spark: SparkSession, tables_dir: str) -> DataFrame:
