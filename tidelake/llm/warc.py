@@ -32,6 +32,7 @@ from tidelake.llm.stored import stored
 from tidelake.session import new_work_dir
 
 LINES_PER_BLOCK = 1000
+BYTES_PER_READER = 16 << 20   # compressed records that one task reads back
 HTTP_HEAD = b"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\n\r\n"
 
 
@@ -186,8 +187,8 @@ class CaptureReader:
         return headers, block[:int(headers["Content-Length"])].partition(b"\r\n\r\n")[2]
 
 
-def read_captures(entries: DataFrame, folder: str, index: list[tuple[str, str]]) -> DataFrame:
-    """The archived pages with the given index entries (column ``entry``), one row per record.
+def read_captures(entries: DataFrame, folder: str, index: list[tuple[str, str]], tasks: int) -> DataFrame:
+    """The archived pages with the given index entries (column ``entry``), one row per record, read in ``tasks`` tasks.
 
     Returns ``page_id string, payload_bytes long, payload_digest string, record_type string,
     refers_to string, html string``; a revisit has no html of its own. Entries that the index
@@ -212,7 +213,7 @@ def read_captures(entries: DataFrame, folder: str, index: list[tuple[str, str]])
                 [pa.array(c, t) for c, t in zip(columns, types, strict=True)],
                 ["page_id", "payload_bytes", "payload_digest", "record_type", "refers_to", "html"])
 
-    return (entries.select("entry").distinct().repartitionByRange("entry").sortWithinPartitions("entry")
+    return (entries.select("entry").distinct().repartitionByRange(tasks, "entry").sortWithinPartitions("entry")
             .mapInArrow(read, "page_id string, payload_bytes long, payload_digest string, record_type string, "
                               "refers_to string, html string"))
 
@@ -226,7 +227,8 @@ def archive_and_read_back(pages: DataFrame, date: str = "2025-03-01T00:00:00Z")
     folder = new_work_dir(pages.sparkSession, "archives")
     id_type = pages.schema["page_id"].dataType
     captures = write_archives(pages, folder, date)
-    found = read_captures(captures, folder, write_index(captures, folder))
+    archived = captures.agg(F.sum("length")).first()[0] or 0
+    found = read_captures(captures, folder, write_index(captures, folder), 1 + archived // BYTES_PER_READER)
     ids = {name: F.when(F.col(name) != "None", F.col(name)).cast(id_type) for name in ("page_id", "refers_to")}
     return found.select(ids["page_id"].alias("page_id"), "payload_bytes", "payload_digest", "record_type",
                         ids["refers_to"].alias("refers_to"))
