@@ -7,7 +7,9 @@ The search is exact and works in four steps.
 2. Routing. The hash range is cut into more parts than two similar sets can differ
    in, so similar sets agree in at least one part. All members that agree in a part
    are sent to the smallest of them, their hub. Two similar members therefore always
-   meet at a hub, and no list of members is ever expanded to pairs.
+   meet at a hub, and no list of members is ever expanded to pairs. Many meet there by a
+   common phrase alone, so short sketches of their sets go first, and the texts of those
+   that no other set at the hub can be similar to stay where they are.
 3. At each hub a T-occurrence search (DivideSkip) runs over inverted lists of
    shingles: short lists are merged to find candidates, long ones are only probed by
    binary search, and members that reach the required overlap are linked. The hub
@@ -23,6 +25,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -32,6 +35,7 @@ from tidelake.llm.words import Words, mix, split_words, window_hashes
 
 SHINGLES_PER_TASK = 2_000_000  # of the members of one hub that are searched together, and of their visitors (16 MB)
 ROWS_PER_PROBE = 4000          # list entries that are merged in the time of probing for one candidate
+SKETCHES_AT_ONCE = 10_000      # members of one hub whose sketches are compared; busier hubs get all texts
 HUB, MEMBER, VISITOR = 0, 1, 2  # roles of a document at a hub, in sort order
 
 
@@ -57,6 +61,44 @@ def _set_key(shingles: np.ndarray) -> int:
     return int(mix(np.array([total]))[0].view(np.int64))
 
 
+def odd_sketch(shingles: np.ndarray) -> bytes:
+    """One bit for each of about as many buckets as there are shingles: whether it holds an odd number.
+
+    Two sketches differ in no more buckets than their sets differ in shingles.
+    """
+    buckets = max(64, 1 << (len(shingles) - 1).bit_length())
+    places = (shingles & np.uint64(buckets - 1)).astype(np.int64)
+    return np.packbits((np.bincount(places, minlength=buckets) & 1).astype(bool)).tobytes()
+
+
+def _folded(sketch: bytes, width: int) -> np.ndarray:
+    """The sketch that the same set has with fewer buckets."""
+    return np.bitwise_xor.reduce(np.frombuffer(sketch, np.uint8).reshape(-1, width), axis=0)
+
+
+def may_link(sizes: np.ndarray, sketches: list[bytes], percent: int) -> np.ndarray:
+    """Which sets have another one beside them that may be similar, by size and sketch.
+
+    Sets that are similar are always among them.
+    """
+    order = np.argsort(sizes, kind="stable")
+    sizes, sketches = sizes[order], [sketches[k] for k in order]
+    ends = np.searchsorted(sizes, sizes * 100 // percent, side="right")   # no similar set is larger
+    found, width = np.zeros(len(sizes), bool), 0
+    for k, end in enumerate(ends.tolist()):
+        if len(sketches[k]) != width:   # a larger set may have a longer sketch
+            width, first = len(sketches[k]), k
+            folded = np.stack([_folded(s, width) for s in sketches[k:]])
+        if end > k + 1 and not found[k:end].all():
+            differences = np.bitwise_count(folded[k - first] ^ folded[k + 1 - first:end - first]).sum(axis=1, dtype=np.int64)
+            similar = differences * (100 + percent) <= (sizes[k] + sizes[k + 1:end]) * (100 - percent)
+            found[k + 1:end] |= similar
+            found[k] |= similar.any()
+    result = np.empty_like(found)
+    result[order] = found
+    return result
+
+
 def _difference_bound(size: int, percent: int) -> int:
     """The most elements in which a set can differ from a similar one that is no larger."""
     return 2 * size * (100 - percent) // (100 + percent)
@@ -95,7 +137,9 @@ def _describe_sets(words_per_shingle: int):
             sets = list(ShingleSets(batch["text"], words_per_shingle))
             yield pa.RecordBatch.from_arrays(
                 [batch["id"], pa.array([len(s) for s in sets], pa.int64()),
-                 pa.array([_set_key(s) for s in sets], pa.int64())], ["id", "n_shingles", "member"])
+                 pa.array([_set_key(s) for s in sets], pa.int64()),
+                 pa.array([odd_sketch(s) if len(s) else None for s in sets], pa.binary())],
+                ["id", "n_shingles", "member", "sketch"])
     return describe
 
 
@@ -149,6 +193,40 @@ def _routes(docs: DataFrame, words_per_shingle: int, percent: int) -> DataFrame:
             .select("member", F.coalesce("first_hub", "hub").alias("hub")).where("member != hub").distinct())
 
 
+def _drop_unlike(percent: int):
+    """Leave out members that nothing at their hub can be similar to, and the hubs; partitions are sorted by hub."""
+    def choose(rows: pa.Table) -> pa.Table:
+        hubs, sizes, sketches = rows["hub"].to_numpy(), rows["n_shingles"].to_numpy(), rows["sketch"].to_pylist()
+        starts = np.flatnonzero(np.append(True, hubs[1:] != hubs[:-1]))
+        found = [may_link(sizes[a:b], sketches[a:b], percent) for a, b in zip(starts, np.append(starts[1:], len(hubs)), strict=True)]
+        return rows.filter(pa.array(np.concatenate(found)))
+
+    def sent(rows: pa.Table) -> Iterator[pa.RecordBatch]:
+        return iter(rows.filter(pc.not_equal(rows["member"], rows["hub"])).select(["hub", "id", "n_shingles"]).to_batches())
+
+    def drop(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held, busy = None, None   # the rows of a hub that may go on, and a hub with too many to compare
+        for batch in batches:
+            rows = pa.Table.from_batches([batch])
+            if busy is not None:
+                yield from sent(rows.filter(pc.equal(rows["hub"], busy)))
+                rows = rows.filter(pc.not_equal(rows["hub"], busy))
+            rows = rows if held is None else pa.concat_tables([held, rows])
+            if not rows.num_rows:
+                continue
+            hubs = rows["hub"].to_numpy()
+            last = int(np.flatnonzero(hubs == hubs[-1])[0])
+            if last:
+                yield from sent(choose(rows.slice(0, last)))
+            held = rows.slice(last)
+            if held.num_rows > SKETCHES_AT_ONCE:
+                yield from sent(held)
+                held, busy = held.slice(0, 0), int(hubs[-1])
+        if held is not None and held.num_rows:
+            yield from sent(choose(held))
+    return drop
+
+
 class InvertedLists:
     """Sets by shingle, searched for those that overlap enough with one of them (DivideSkip)."""
 
@@ -273,12 +351,15 @@ def similar_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
     id_type = docs.schema[id_col].dataType.simpleString()
     docs = docs.select(F.col(id_col).alias("id"), F.col(text_col).cast("string").alias("text"))
     described = stored(docs.mapInArrow(_describe_sets(words_per_shingle),
-                                       f"id {id_type}, n_shingles long, member long"), "shingle-sets")
+                                       f"id {id_type}, n_shingles long, member long, sketch binary"), "shingle-sets")
     members = described.where("n_shingles > 0 and id is not null").groupBy("member").agg(
-        F.min("id").alias("id"), F.first("n_shingles").alias("n_shingles"))
+        F.min("id").alias("id"), F.first("n_shingles").alias("n_shingles"), F.first("sketch").alias("sketch"))
 
-    routes = (_routes(docs.where("id is not null"), words_per_shingle, percent)
-              .join(members, "member").select("hub", "id", "n_shingles"))
+    met = _routes(docs.where("id is not null"), words_per_shingle, percent)
+    met = met.unionByName(met.select("hub", F.col("hub").alias("member")).distinct())
+    routes = stored(met.join(members, "member").select("hub", "member", "id", "n_shingles", "sketch")
+                    .repartition("hub").sortWithinPartitions("hub")
+                    .mapInArrow(_drop_unlike(percent), f"hub long, id {id_type}, n_shingles long"), "routes")
     deals = routes.groupBy("hub").agg(F.ceil(F.sum("n_shingles") / SHINGLES_PER_TASK).alias("deals"))
     hubs = (deals.join(members, deals["hub"] == members["member"])
             .select("hub", "id", F.lit(HUB).alias("role"), F.explode(F.sequence(F.lit(0), F.col("deals") - 1)).alias("deal")))
